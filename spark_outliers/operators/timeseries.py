@@ -83,6 +83,30 @@ def _ew_frame(values: np.ndarray, span: float) -> tuple[np.ndarray, np.ndarray]:
     return mean, std
 
 
+def bands_from_days(
+    day_num: np.ndarray, counts_in: np.ndarray, span: float, weight: float, fill_gaps: bool = True
+) -> tuple[np.ndarray, ...]:
+    """Bands of one series given as day numbers and counts (repeated days are added).
+
+    Returns ``(days, counts, midband, std, ub, lb, pct_b)`` as arrays in day order.
+    """
+    if fill_gaps:
+        first = int(day_num.min())
+        day_out = np.arange(first, int(day_num.max()) + 1, dtype="int64")
+        counts = np.zeros(len(day_out), dtype="int64")
+        np.add.at(counts, day_num - first, counts_in)
+    else:
+        day_out, inverse = np.unique(day_num, return_inverse=True)
+        counts = np.zeros(len(day_out), dtype="int64")
+        np.add.at(counts, inverse, counts_in)
+    mean, std = _ew_frame(counts.astype("float64"), span)
+    ub = mean + weight * std
+    lb = mean - weight * std
+    with np.errstate(divide="ignore", invalid="ignore"):
+        pct_b = np.where(np.isnan(std) | (std < ZERO_WIDTH), np.nan, (counts - lb) / (ub - lb))
+    return day_out, counts, mean, std, ub, lb, pct_b
+
+
 def _band_schema(df: DataFrame, keys: Sequence[str], day_col: str, value_col: str) -> T.StructType:
     fields = [df.schema[k] for k in keys]
     fields.append(T.StructField(day_col, T.DateType()))
@@ -127,19 +151,7 @@ def ew_bollinger_bands(
             return empty
         day_num = pd.to_datetime(pdf[day_col]).to_numpy(dtype="datetime64[D]").astype("int64")
         counts_in = pdf[value_col].to_numpy(dtype="int64")
-        if fill_gaps:
-            first = int(day_num.min())
-            day_out = np.arange(first, int(day_num.max()) + 1, dtype="int64")
-            counts = np.zeros(len(day_out), dtype="int64")
-            np.add.at(counts, day_num - first, counts_in)
-        else:
-            order = np.argsort(day_num, kind="stable")
-            day_out, counts = day_num[order], counts_in[order]
-        mean, std = _ew_frame(counts.astype("float64"), span)
-        ub = mean + weight * std
-        lb = mean - weight * std
-        with np.errstate(divide="ignore", invalid="ignore"):
-            pct_b = np.where(np.isnan(std) | (std < ZERO_WIDTH), np.nan, (counts - lb) / (ub - lb))
+        day_out, counts, mean, std, ub, lb, pct_b = bands_from_days(day_num, counts_in, span, weight, fill_gaps)
         out = {k: np.repeat(pdf[k].iloc[0], len(day_out)) for k in keys}
         out.update(
             {

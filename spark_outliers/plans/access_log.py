@@ -25,7 +25,7 @@ from spark_outliers.operators.profile import (
 )
 from spark_outliers.session import scratch_path, ship_package
 from spark_outliers.sources.tables import read_text_lines
-from spark_outliers.sources.text_logs import access_log_scan
+from spark_outliers.sources.text_logs import access_log_scan, access_log_tokens, parse_access_log_tokens
 
 REQUEST_COLUMNS = ["ip", "timestamp", "request_method", "status", "size", "destination", "request_agent"]
 CLEAN_COLUMNS = [*REQUEST_COLUMNS, "size_mb"]
@@ -58,6 +58,29 @@ def clean_requests(parsed: DataFrame, extra_rows: DataFrame | None = None) -> Da
     return cleaned.withColumn("size_mb", bytes_to_mb(F.col("size")))
 
 
+def clean_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Raw ``line`` next to its cleaned request columns and a ``good`` flag.
+
+    A line is good when it is non-empty and its timestamp and status both parse; repeats
+    are kept.  Used by the streaming job, which quarantines the lines that are not good.
+    """
+    line = F.col(line_col)
+    tokens = access_log_tokens(line)
+    raw = lines.select(line.alias("line"), *[c.alias(n) for n, c in parse_access_log_tokens(tokens).items()])
+    cleaned = raw.select(
+        "line",
+        F.col("ip"),
+        parse_log_timestamp(F.col("timestamp")).alias("timestamp"),
+        strip_page_param(strip_quotes(F.col("request_method"))).alias("request_method"),
+        F.col("status").cast("string").alias("status"),
+        F.col("size").cast("bigint").alias("size"),
+        strip_quotes(F.col("destination")).alias("destination"),
+        strip_quotes(F.col("request_agent")).alias("request_agent"),
+    ).withColumn("size_mb", bytes_to_mb(F.col("size")))
+    good = F.col("line").isNotNull() & (F.col("line") != F.lit("")) & F.col("timestamp").isNotNull() & F.col("status").isNotNull()
+    return cleaned.withColumn("good", F.coalesce(good, F.lit(False)))
+
+
 def write_clean_requests(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
     """Write the cleaned request table to a new folder and return it read back."""
     return write_table(cleaned, scratch_path(spark, "clean_access_log"))
