@@ -43,3 +43,54 @@ def normality_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemonade_sigma_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = sigma_outliers(lemonade(spark, data_dir), MEASURES, ROW_ID, k=2.0)
     return out.select(*ROW_ID, "column_name", "value", "z", "beyond_3")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over a view named ``lemonade``, stating what each job returns.
+
+
+def _per_measure(template: str, joiner: str = "\nUNION ALL\n") -> str:
+    return joiner.join(template.format(c=c) for c in MEASURES)
+
+
+_DESCRIBE = (
+    "SELECT {group}'{{c}}' AS column_name, count({{c}}) AS count, avg({{c}}) AS mean, stddev_samp({{c}}) AS std, "
+    "CAST(min({{c}}) AS DOUBLE) AS min, quantile_cont({{c}}, 0.25) AS q25, quantile_cont({{c}}, 0.5) AS q50, "
+    "quantile_cont({{c}}, 0.75) AS q75, CAST(max({{c}}) AS DOUBLE) AS max FROM lemonade {where}"
+)
+
+LEMONADE_DESCRIBE_SQL = _per_measure(_DESCRIBE.format(group="", where=""))
+LEMONADE_DESCRIBE_BY_DAY_SQL = _per_measure(_DESCRIBE.format(group="Day, ", where="WHERE Day IS NOT NULL GROUP BY Day"))
+
+LEMONADE_IQR_BOUNDS_SQL = f"""
+WITH q AS ({_per_measure("SELECT '{c}' AS column_name, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM lemonade")})
+SELECT column_name, k, q1, q3, q3 - q1 AS iqr, q1 - k * (q3 - q1) AS lower_bound, q3 + k * (q3 - q1) AS upper_bound
+FROM q, (VALUES (1.5), (3.0)) ks(k)
+"""
+
+LEMONADE_IQR_OUTLIERS_SQL = f"""
+WITH b AS ({LEMONADE_IQR_BOUNDS_SQL}),
+v AS ({_per_measure("SELECT stand_id, Date, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM lemonade WHERE {c} IS NOT NULL")})
+SELECT stand_id, Date, v.column_name, k, value, CASE WHEN value < lower_bound THEN 'lower' ELSE 'upper' END AS side
+FROM v JOIN b USING (column_name) WHERE value < lower_bound OR value > upper_bound
+"""
+
+LEMONADE_SIGMA_OUTLIERS_SQL = f"""
+WITH s AS ({_per_measure("SELECT '{c}' AS column_name, avg({c}) AS mean, stddev_pop({c}) AS std FROM lemonade")}),
+v AS ({_per_measure("SELECT stand_id, Date, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM lemonade WHERE {c} IS NOT NULL")}),
+z AS (SELECT stand_id, Date, column_name, value, (value - mean) / std AS z FROM v JOIN s USING (column_name) WHERE std > 0)
+SELECT stand_id, Date, column_name, value, z, abs(z) >= 3 AS beyond_3 FROM z WHERE abs(z) >= 2
+"""
+
+NORMALITY_SCREEN_SQL = f"""
+WITH m AS ({_per_measure("SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mu FROM lemonade")}),
+c AS ({_per_measure(
+    "SELECT '{c}' AS column_name, avg(power({c} - mu, 2)) AS m2, avg(power({c} - mu, 3)) AS m3, avg(power({c} - mu, 4)) AS m4 "
+    "FROM lemonade, (SELECT mu FROM m WHERE column_name = '{c}') WHERE {c} IS NOT NULL")}),
+s AS (SELECT m.column_name, n, CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness,
+             CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS kurtosis FROM m JOIN c USING (column_name))
+SELECT *, n / 6.0 * (skewness * skewness + kurtosis * kurtosis / 4) AS jb,
+       exp(-(n / 6.0 * (skewness * skewness + kurtosis * kurtosis / 4)) / 2) AS p_value,
+       exp(-(n / 6.0 * (skewness * skewness + kurtosis * kurtosis / 4)) / 2) >= 0.05 AS is_normal
+FROM s
+"""

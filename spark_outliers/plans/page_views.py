@@ -285,3 +285,141 @@ def describe_page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_view_table_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_profile(clean_page_views_frame(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the raw tables, stating what each job returns.
+
+_WS = r"[ \t\n\x0B\f\r]"
+
+WHITESPACE_LOG_SCAN_SQL = f"""
+WITH t AS (
+  SELECT string_split_regex(line, '{_WS}') AS f FROM curriculum_lines
+  WHERE line IS NOT NULL AND NOT regexp_full_match(line, '{_WS}*')
+)
+SELECT
+  CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(f[1] AS DATE) END AS date,
+  nullif(f[3], '') AS endpoint,
+  CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS user_id,
+  CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS cohort_id,
+  nullif(f[6], '') AS source_ip
+FROM t
+"""
+
+CLEAN_PAGE_VIEWS_SQL = """
+SELECT v.date, v.time, v.path, v.user_id, v.cohort_id, v.ip, c.id, c.name AS cohort,
+  CASE WHEN regexp_full_match(v.date || ' ' || v.time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN TRY_CAST(v.date || ' ' || v.time AS TIMESTAMP) END AS datetime,
+  CAST(year(datetime) AS INT) AS year, CAST(month(datetime) AS INT) AS month,
+  CAST(day(datetime) AS INT) AS day, CAST(hour(datetime) AS INT) AS hour,
+  dayname(datetime) AS weekday,
+  coalesce(regexp_matches(c.name, 'Ada|Bayes|Curie|Darden|Easley|florence'), false) AS is_data_science
+FROM page_views v LEFT JOIN cohorts c ON v.cohort_id = c.id
+"""
+
+CACHED_LOG_EXTRACT_SQL = """
+SELECT v.date, v.time, v.path, v.user_id, v.cohort_id, v.ip, c.*
+FROM page_views v LEFT JOIN cohorts c ON v.cohort_id = c.id
+"""
+
+
+def _with_clean(body: str) -> str:
+    return f"WITH clean AS ({CLEAN_PAGE_VIEWS_SQL})\n{body}"
+
+
+USER_ACTIVITY_BANDS_SQL = f"""
+WITH parsed AS ({WHITESPACE_LOG_SCAN_SQL}),
+daily AS (
+  SELECT user_id, date, count(endpoint) AS pages FROM parsed
+  WHERE user_id IS NOT NULL AND date IS NOT NULL GROUP BY user_id, date
+),
+spans AS (SELECT user_id, min(date) AS lo, max(date) AS hi FROM daily GROUP BY user_id),
+spine AS (SELECT user_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM spans),
+series AS (SELECT s.user_id, s.date, coalesce(d.pages, 0) AS pages FROM spine s LEFT JOIN daily d USING (user_id, date)),
+pairs AS (
+  SELECT a.user_id, a.date, a.pages, b.pages AS x, pow(1 - 2.0 / ({BAND_SPAN} + 1), a.date - b.date) AS w
+  FROM series a JOIN series b ON a.user_id = b.user_id AND b.date <= a.date
+),
+m AS (SELECT user_id, date, pages, sum(w) AS W, sum(w * w) AS W2, sum(w * x) / sum(w) AS mid FROM pairs GROUP BY user_id, date, pages),
+v AS (
+  SELECT p.user_id, p.date, m.pages, m.mid, m.W, m.W2, sum(p.w * (p.x - m.mid) * (p.x - m.mid)) / any_value(m.W) AS var
+  FROM pairs p JOIN m USING (user_id, date) GROUP BY p.user_id, p.date, m.pages, m.mid, m.W, m.W2
+),
+s AS (SELECT *, CASE WHEN W * W - W2 > 0 THEN sqrt(greatest(var, 0) * W * W / (W * W - W2)) END AS std FROM v)
+SELECT user_id, date, pages, mid AS midband, mid + {BAND_WEIGHT} * std AS ub, mid - {BAND_WEIGHT} * std AS lb,
+  CASE WHEN std >= 1e-9 THEN (pages - (mid - {BAND_WEIGHT} * std)) / (2 * {BAND_WEIGHT} * std) END AS pct_b
+FROM s
+"""
+
+UNUSUAL_ACTIVITY_DAYS_SQL = f"SELECT * FROM ({USER_ACTIVITY_BANDS_SQL}) WHERE pct_b > 1"
+
+BAND_ANOMALIES_SQL = f"""
+SELECT *, CASE WHEN pct_b > 1 THEN 'upper' ELSE 'lower' END AS side
+FROM ({USER_ACTIVITY_BANDS_SQL}) WHERE pct_b > 1 OR pct_b < 0
+"""
+
+BAND_SERIES_SQL = f"""
+SELECT user_id, date, series, value FROM (
+  UNPIVOT (SELECT user_id, date, CAST(pages AS DOUBLE) AS pages, midband, ub, lb FROM ({USER_ACTIVITY_BANDS_SQL}))
+  ON pages, midband, ub, lb INTO NAME series VALUE value
+) WHERE value IS NOT NULL
+"""
+
+DISTINCT_IPS_PER_USER_SQL = "SELECT user_id, count(DISTINCT ip) AS distinct_ips, count(*) AS views FROM page_views GROUP BY user_id"
+
+USER_IP_OUTLIERS_SQL = f"""
+WITH d AS ({DISTINCT_IPS_PER_USER_SQL}),
+b AS (SELECT quantile_cont(distinct_ips, 0.75) + 1.5 * (quantile_cont(distinct_ips, 0.75) - quantile_cont(distinct_ips, 0.25)) AS ub FROM d)
+SELECT user_id, distinct_ips, ub AS upper_bound FROM d, b WHERE distinct_ips > ub
+"""
+
+MISSING_COHORT_COUNTS_SQL = _with_clean(
+    "SELECT count(*) AS total_rows, count_if(cohort_id IS NULL) AS null_cohort_id, "
+    "count_if(cohort IS NULL) AS null_cohort, count_if(is_data_science) AS data_science_rows FROM clean"
+)
+HITS_BY_WEEKDAY_SQL = _with_clean("SELECT weekday, count(ip) AS ip_count FROM clean WHERE weekday IS NOT NULL GROUP BY weekday")
+HITS_BY_HOUR_SQL = _with_clean("SELECT hour, count(ip) AS ip_count FROM clean WHERE hour IS NOT NULL GROUP BY hour")
+DATA_SCIENCE_HITS_BY_HOUR_SQL = _with_clean(
+    "SELECT hour, count(ip) AS ip_count FROM clean WHERE is_data_science AND hour IS NOT NULL GROUP BY hour"
+)
+HITS_BY_WEEKDAY_HOUR_SQL = _with_clean(
+    "SELECT weekday, hour, count(ip) AS ip_count FROM clean WHERE weekday IS NOT NULL AND hour IS NOT NULL GROUP BY weekday, hour"
+)
+COUNTS_BY_WEEKDAY_SQL = _with_clean(
+    "SELECT weekday, count(date) AS date, count(time) AS time, count(path) AS path, count(user_id) AS user_id, "
+    "count(cohort_id) AS cohort_id, count(ip) AS ip, count(id) AS id, count(cohort) AS cohort, count(datetime) AS datetime, "
+    "count(year) AS year, count(month) AS month, count(day) AS day, count(hour) AS hour, count(is_data_science) AS is_data_science "
+    "FROM clean WHERE weekday IS NOT NULL GROUP BY weekday"
+)
+USER_ID_SUM_BY_WEEKDAY_SQL = _with_clean(
+    "SELECT weekday, coalesce(sum(user_id), 0) AS user_id FROM clean WHERE weekday IS NOT NULL GROUP BY weekday"
+)
+IP_CONCAT_BY_WEEKDAY_SQL = _with_clean(
+    "SELECT weekday, string_agg(ip, '' ORDER BY datetime NULLS FIRST, path NULLS FIRST, user_id NULLS FIRST, "
+    "cohort_id NULLS FIRST, ip NULLS FIRST) AS ip FROM clean WHERE weekday IS NOT NULL GROUP BY weekday"
+)
+DATA_SCIENCE_DATE_COUNTS_SQL = _with_clean("SELECT date, count(*) AS count FROM clean WHERE is_data_science GROUP BY date")
+DATA_SCIENCE_TRAIN_TEST_SPLIT_SQL = _with_clean(
+    """, ds AS (SELECT * FROM clean WHERE is_data_science),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY datetime NULLS FIRST, path NULLS FIRST, user_id NULLS FIRST,
+                                        cohort_id NULLS FIRST, ip NULLS FIRST) AS rn,
+         count(*) OVER () AS n
+  FROM ds
+)
+SELECT * EXCLUDE (rn, n), CASE WHEN rn <= round_even(0.7 * n, 0) THEN 'train' ELSE 'test' END AS split FROM ranked"""
+).replace("clean AS (", "clean AS (", 1)
+SPLIT_TIMELINE_SQL = f"""
+SELECT split, CAST(datetime AS DATE) AS date, ip, count(*) AS views FROM ({DATA_SCIENCE_TRAIN_TEST_SPLIT_SQL})
+WHERE ip IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL
+"""
+HOUR_BOX_STATS_SQL = _with_clean(
+    """, b AS (SELECT * FROM clean WHERE is_data_science AND hour IS NOT NULL),
+q AS (SELECT weekday, cohort, count(*) AS n, quantile_cont(hour, 0.25) AS q1, quantile_cont(hour, 0.5) AS median,
+             quantile_cont(hour, 0.75) AS q3 FROM b GROUP BY weekday, cohort),
+w AS (SELECT q.*, (SELECT min(hour) FROM b WHERE b.weekday = q.weekday AND b.cohort = q.cohort AND hour >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             (SELECT max(hour) FROM b WHERE b.weekday = q.weekday AND b.cohort = q.cohort AND hour <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM q)
+SELECT w.*, (SELECT count(*) FROM b WHERE b.weekday = w.weekday AND b.cohort = w.cohort AND (hour < whisker_low OR hour > whisker_high)) AS outliers
+FROM w"""
+)
