@@ -12,3 +12,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and return it read back.
+
+    Used to cut the lineage of iterative or multi-use results.  One job computes and writes
+    the data (a DataFrame checkpoint computes it twice), the result survives executor loss,
+    and the written files give the optimizer real sizes, so small results join by broadcast.
+    """
+    from spark_outliers.session import scratch_path
+
+    return write_table(df, scratch_path(df.sparkSession, label))

@@ -150,14 +150,18 @@ def group_sum(df: DataFrame, key: str, value_col: str, dropna: bool = True) -> D
 def crosstab_counts(df: DataFrame, row_col: str, col_col: str, values: Sequence | None = None) -> DataFrame:
     """Rows per (row value, column value) as a wide table; absent pairs are null, not 0.
 
-    Column values become column names in ascending order; pass ``values`` when they are
-    known to skip the extra pass that finds them.
+    The pair counts are aggregated once (partial aggregation first) and written to the
+    checkpoint folder; the column values, which become column names in ascending order,
+    are read from that small table, and the pivot runs over it instead of the raw rows.
     """
+    from spark_outliers.operators.io import materialize
+
     base = df.where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
-    grouped = base.groupBy(row_col)
-    pivoted = grouped.pivot(col_col, list(values)) if values is not None else grouped.pivot(col_col)
-    out = pivoted.agg(F.count(F.lit(1)))
-    return out.select(row_col, *[F.col(f"`{c}`").cast("bigint").alias(c) for c in out.columns if c != row_col])
+    pairs = materialize(base.groupBy(row_col, col_col).agg(F.count(F.lit(1)).alias("_n")), "crosstab_pairs")
+    if values is None:
+        values = [r[0] for r in pairs.select(col_col).distinct().orderBy(col_col).collect()]
+    out = pairs.groupBy(row_col).pivot(col_col, list(values)).agg(F.first("_n"))
+    return out.select(row_col, *[F.col(f"`{c}`").cast("bigint").alias(str(c)) for c in out.columns if c != row_col])
 
 
 def top_values(df: DataFrame, col: str, k: int = 10, count_col: str = "count") -> DataFrame:

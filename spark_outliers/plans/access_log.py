@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_outliers.functions import bytes_to_mb, parse_log_timestamp, strip_page_param, strip_quotes
-from spark_outliers.operators.io import write_table
+from spark_outliers.operators.io import materialize, write_table
 from spark_outliers.operators.joins import broadcast_if_small
 from spark_outliers.operators.outliers import heavy_hitters, rare_values, sigma_outliers
 from spark_outliers.operators.profile import (
@@ -133,7 +133,7 @@ def size_density_by_ip(cleaned: DataFrame, grid_points: int = 100) -> DataFrame:
         F.min("x").alias("lo_x"),
         F.max("x").alias("hi_x"),
     )
-    stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0))
+    stats = materialize(stats.where((F.col("n") >= 2) & (F.col("s") > 0)), "size_density_stats")
     bw = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     stats = stats.withColumn("bw", bw).withColumn("lo", F.col("lo_x") - 2 * F.col("bw")).withColumn("hi", F.col("hi_x") + 2 * F.col("bw"))
     distinct_sizes = base.groupBy("ip", "x").agg(F.count(F.lit(1)).alias("m"))

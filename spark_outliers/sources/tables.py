@@ -24,18 +24,20 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hadoop_path).getLength())
 
 
+# Inputs up to this size are spread over the cores after the scan; larger ones are not.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
+
 def spread(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Round-robin a scan whose input is too small to give every core a split.
+    """Round-robin a small scan so every core shares the parsing that follows.
 
-    Spark cuts files into splits of ``spark.sql.files.maxPartitionBytes``; a small file is
-    read by one or two tasks.  When the input is smaller than one split per core it is
-    spread over the cores so the parsing that follows runs in parallel.  Large inputs
-    already arrive in many splits and are returned untouched: no shuffle is added at scale.
+    A small Parquet file stored as one row group is read by a single task.  Up to
+    ``SPREAD_MAX_BYTES`` the rows are spread over the cores, a cheap shuffle; larger inputs
+    already arrive in many splits and are returned untouched, so no shuffle of a large
+    table is ever added.
     """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    split_bytes = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
-    if size_bytes < parallelism * split_bytes:
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if size_bytes <= SPREAD_MAX_BYTES:
         return df.repartition(parallelism)
     return df
 

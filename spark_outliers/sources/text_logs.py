@@ -56,21 +56,16 @@ def whitespace_log_scan(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     tokens = F.split(line, r"\s", -1)
 
-    def text(name: str) -> Column:
-        value = _field(tokens, WHITESPACE_LOG_FIELDS[name])
-        return F.nullif(value, F.lit(""))
-
-    return (
-        lines.where(line.isNotNull() & ~line.rlike(r"^\s*$"))
-        .select(tokens.alias("_tokens"))
-        .select(
-            parse_date(F.nullif(_field(F.col("_tokens"), WHITESPACE_LOG_FIELDS["date"]), F.lit(""))).alias("date"),
-            F.nullif(_field(F.col("_tokens"), WHITESPACE_LOG_FIELDS["endpoint"]), F.lit("")).alias("endpoint"),
-            base10_integer(_field(F.col("_tokens"), WHITESPACE_LOG_FIELDS["user_id"])).alias("user_id"),
-            base10_integer(_field(F.col("_tokens"), WHITESPACE_LOG_FIELDS["cohort_id"])).alias("cohort_id"),
-            F.nullif(_field(F.col("_tokens"), WHITESPACE_LOG_FIELDS["source_ip"]), F.lit("")).alias("source_ip"),
-        )
-    )
+    toks = F.col("_tokens")
+    cols = {
+        "date": parse_date(F.nullif(_field(toks, WHITESPACE_LOG_FIELDS["date"]), F.lit(""))),
+        "endpoint": F.nullif(_field(toks, WHITESPACE_LOG_FIELDS["endpoint"]), F.lit("")),
+        "user_id": base10_integer(_field(toks, WHITESPACE_LOG_FIELDS["user_id"])),
+        "cohort_id": base10_integer(_field(toks, WHITESPACE_LOG_FIELDS["cohort_id"])),
+        "source_ip": F.nullif(_field(toks, WHITESPACE_LOG_FIELDS["source_ip"]), F.lit("")),
+    }
+    kept = lines.where(line.isNotNull() & ~line.rlike(r"^\s*$")).select(tokens.alias("_tokens"))
+    return kept.select(parsed_row(cols))
 
 
 def access_log_tokens(line: Column) -> Column:
@@ -103,4 +98,14 @@ def access_log_scan(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     parsed = lines.where(line.isNotNull() & (line != F.lit(""))).select(access_log_tokens(line).alias("_tokens"))
     cols = parse_access_log_tokens(F.col("_tokens"))
-    return parsed.select(*[c.alias(n) for n, c in cols.items()])
+    return parsed.select(parsed_row(cols))
+
+
+def parsed_row(cols: dict[str, Column]) -> Column:
+    """Emit parsed fields through a one-row generator.
+
+    A filter on generated columns stays above the generator, so later filters on parsed
+    fields are evaluated on the parsed row instead of being pushed into the scan, where
+    they would re-run the tokenizer once per referenced field.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))
