@@ -26,7 +26,7 @@ from spark_outliers.operators.timeseries import band_anomalies, band_series, ew_
 from spark_outliers.session import scratch_path, stable_path
 from spark_outliers.sources.cached import cached_extract
 from spark_outliers.sources.tables import read_table, read_text_lines
-from spark_outliers.sources.text_logs import parsed_row, whitespace_log_scan
+from spark_outliers.sources.text_logs import computed_once, whitespace_log_scan
 
 PAGE_VIEW_COLUMNS = ["date", "time", "path", "user_id", "cohort_id", "ip"]
 
@@ -52,25 +52,20 @@ def join_cohorts(page_views: DataFrame, cohorts: DataFrame) -> DataFrame:
 def clean_page_views(page_views: DataFrame, cohorts: DataFrame, patterns=DATA_SCIENCE_COHORT_PATTERNS) -> DataFrame:
     """Page views with cohort name, parsed timestamp, calendar parts, weekday and programme flag."""
     enriched = join_cohorts(page_views, cohorts.select("id", "name"))
-    ts = combine_date_time("date", "time")
-    parts = date_parts(ts)
-    cols = {c: F.col(c) for c in PAGE_VIEW_COLUMNS}
-    cols.update(
-        {
-            "id": F.col("id"),
-            "cohort": F.col("name"),
-            "datetime": ts,
-            "year": parts["year"],
-            "month": parts["month"],
-            "day": parts["day"],
-            "hour": parts["hour"],
-            "weekday": weekday_name(ts),
-            "is_data_science": contains_any(F.col("name"), patterns),
-        }
+    with_ts = enriched.select("*", computed_once(combine_date_time("date", "time"), "datetime"))
+    parts = date_parts(F.col("datetime"))
+    return with_ts.select(
+        *PAGE_VIEW_COLUMNS,
+        F.col("id"),
+        F.col("name").alias("cohort"),
+        F.col("datetime"),
+        parts["year"].alias("year"),
+        parts["month"].alias("month"),
+        parts["day"].alias("day"),
+        parts["hour"].alias("hour"),
+        weekday_name(F.col("datetime")).alias("weekday"),
+        contains_any(F.col("name"), patterns).alias("is_data_science"),
     )
-    # Emitted through a one-row generator so that filters on derived columns stay above it
-    # rather than being pushed into the scan, where they would parse each row again.
-    return enriched.select(parsed_row(cols))
 
 
 def user_activity_bands(parsed_lines: DataFrame, span: float = BAND_SPAN, weight: float = BAND_WEIGHT) -> DataFrame:

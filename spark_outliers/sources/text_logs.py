@@ -64,8 +64,8 @@ def whitespace_log_scan(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "cohort_id": base10_integer(_field(toks, WHITESPACE_LOG_FIELDS["cohort_id"])),
         "source_ip": F.nullif(_field(toks, WHITESPACE_LOG_FIELDS["source_ip"]), F.lit("")),
     }
-    kept = lines.where(line.isNotNull() & ~line.rlike(r"^\s*$")).select(tokens.alias("_tokens"))
-    return kept.select(parsed_row(cols))
+    kept = lines.where(line.isNotNull() & ~line.rlike(r"^\s*$")).select(computed_once(tokens, "_tokens"))
+    return kept.select(*[c.alias(n) for n, c in cols.items()])
 
 
 def access_log_tokens(line: Column) -> Column:
@@ -96,16 +96,18 @@ def access_log_scan(lines: DataFrame, line_col: str = "line") -> DataFrame:
     An empty line gives no row; every other line, junk included, gives exactly one.
     """
     line = F.col(line_col)
-    parsed = lines.where(line.isNotNull() & (line != F.lit(""))).select(access_log_tokens(line).alias("_tokens"))
+    parsed = lines.where(line.isNotNull() & (line != F.lit(""))).select(computed_once(access_log_tokens(line), "_tokens"))
     cols = parse_access_log_tokens(F.col("_tokens"))
-    return parsed.select(parsed_row(cols))
+    return parsed.select(*[c.alias(n) for n, c in cols.items()])
 
 
-def parsed_row(cols: dict[str, Column]) -> Column:
-    """Emit parsed fields through a one-row generator.
+def computed_once(expr: Column, name: str) -> Column:
+    """``expr`` as column ``name``, produced by a one-row generator.
 
-    A filter on generated columns stays above the generator, so later filters on parsed
-    fields are evaluated on the parsed row instead of being pushed into the scan, where
-    they would re-run the tokenizer once per referenced field.
+    The value is computed once per row, and filters that use it stay above the generator
+    instead of being pushed (and re-evaluated) further down, for example into a scan task.
+    Ordinary projections on top of it keep column pruning intact.
     """
-    return F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))
+    return F.inline(F.array(F.struct(expr.alias(name))))
+
+
