@@ -64,15 +64,46 @@ def _stat_struct(col: str) -> Column:
     )
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = (), exact: bool = True) -> DataFrame:
+def describe_numeric(
+    df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = (), exact: bool = True, method: str = "auto"
+) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column (per group if given).
 
     One row per (group, column_name).  Nulls are ignored; std is null below two values.
+    Exact quartiles come from Spark's in-memory ``percentile`` for small inputs and from the
+    sort-based method of ``operators.quantiles`` for large ones (``method`` forces either);
+    ``exact=False`` uses the Greenwald-Khanna sketch.
     """
+    from spark_outliers.operators.quantiles import choose_method, quantile_table
+
     group_cols = list(group_cols)
-    aggs = [a for c in cols for a in _stat_aggs(c, exact)]
+    chosen = "approx" if not exact else choose_method(df, method)
+    if chosen != "sort":
+        aggs = [a for c in cols for a in _stat_aggs(c, chosen == "buffer")]
+        wide = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
+        return wide.select(*group_cols, F.inline(F.array(*[_stat_struct(c) for c in cols])))
+    aggs = [a for c in cols for a in _stat_aggs(c, True)[:4] + _stat_aggs(c, True)[5:]]
     wide = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
-    return wide.select(*group_cols, F.inline(F.array(*[_stat_struct(c) for c in cols])))
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"{_safe(c)}__count").cast("bigint").alias("count"),
+                F.col(f"{_safe(c)}__mean").alias("mean"),
+                F.col(f"{_safe(c)}__std").alias("std"),
+                F.col(f"{_safe(c)}__min").alias("min"),
+                F.col(f"{_safe(c)}__max").alias("max"),
+            )
+            for c in cols
+        ]
+    )
+    stats = wide.select(*group_cols, F.inline(rows))
+    q = quantile_table(df, cols, QUARTILES, group_cols, method="sort")
+    joined = stats.join(q, [*group_cols, "column_name"], "left")
+    return joined.select(
+        *group_cols, "column_name", "count", "mean", "std", "min",
+        F.col("q").getItem(0).alias("q25"), F.col("q").getItem(1).alias("q50"), F.col("q").getItem(2).alias("q75"), "max",
+    )
 
 
 def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -194,3 +194,22 @@ def test_profiles(spark):
     assert (cat["a"].top, cat["a"].freq) == ("1", 1)
     prof = {r.column_name: (r.data_type, r.non_null, r.total_rows) for r in table_profile(df).collect()}
     assert prof == {"a": ("bigint", 2, 3), "s": ("string", 3, 3), "f": ("boolean", 2, 3)}
+
+
+def test_sorted_quantiles_equal_buffered(spark):
+    from spark_outliers.operators.quantiles import quantile_table
+
+    rng = np.random.default_rng(5)
+    rows = [(int(g), float(v) if rng.random() > 0.05 else None, float(rng.integers(0, 4))) for g, v in zip(rng.integers(0, 3, 3000), rng.lognormal(0, 2, 3000))]
+    # A group whose values are all null, and a single-value group.
+    rows += [(9, None, None), (10, 4.0, 4.0)]
+    df = spark.createDataFrame(rows, "g long, x double, y double").repartition(5)
+    sort = {(r.g, r.column_name): r.q for r in quantile_table(df, ["x", "y"], [0.1, 0.5, 0.9], ["g"], method="sort").collect()}
+    buf = {(r.g, r.column_name): r.q for r in quantile_table(df, ["x", "y"], [0.1, 0.5, 0.9], ["g"], method="buffer").collect()}
+    for key, q in buf.items():
+        if q is None or (9, "x") == key or (9, "y") == key:
+            assert not sort.get(key)
+        else:
+            np.testing.assert_allclose(sort[key], q, rtol=1e-12)
+    golden = describe_numeric(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double"), ["x"], method="sort").first()
+    assert (golden.q25, golden.q50, golden.q75) == (1.75, 2.5, 4.75)
