@@ -53,12 +53,14 @@ def star_lookup(
     the fact side is never shuffled.
     """
     distinct_codes = codes.select(table_col, id_col, desc_col).dropDuplicates([table_col, id_col])
+    # One size check covers every decode: each one reads a slice of the same lookup table.
+    small = distinct_codes.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     out = facts
     for out_col, (table, fact_col) in lookups.items():
         dim = distinct_codes.where(F.col(table_col) == F.lit(table)).select(
             F.col(id_col).alias(f"_{out_col}_id"), F.col(desc_col).alias(out_col)
         )
-        dim = broadcast_if_small(dim, max_broadcast_rows)
+        dim = F.broadcast(dim) if small else dim
         out = out.join(dim, out[fact_col] == dim[f"_{out_col}_id"], "left").drop(f"_{out_col}_id")
     return out
 

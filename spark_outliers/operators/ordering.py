@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spark_outliers.operators.io import materialize
+
 # monotonically_increasing_id() keeps the partition index in the bits above this shift.
 _PARTITION_SHIFT = 33
 
@@ -35,14 +37,15 @@ def ordered_split(
 
     ``round`` is Python's: half to even on a double.  The rows are range-partitioned and
     sorted, each row gets ``monotonically_increasing_id`` (partition index and position inside
-    the partition) and the sorted table is checkpointed so its numbering is fixed.  Per-
+    the partition) and the numbered table is written to the checkpoint folder, which fixes
+    the numbering once for every later step.  Per-
     partition row counts (one number per partition) give each partition's offset; a row's
     global position is its offset plus its position.  Rows that tie on every order column are
     interchangeable.
     """
     spark = df.sparkSession
     mask = (1 << _PARTITION_SHIFT) - 1
-    numbered = df.orderBy(*_order_cols(order)).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    numbered = materialize(df.orderBy(*_order_cols(order)).withColumn("_mid", F.monotonically_increasing_id()), "ordered_split")
     counts = (
         numbered.groupBy(F.shiftright(F.col("_mid"), _PARTITION_SHIFT).alias("_part"))
         .agg(F.count(F.lit(1)).alias("_n"))
