@@ -32,7 +32,6 @@ from spark_outliers.operators.timeseries import bands_from_days
 from spark_outliers.plans.access_log import CLEAN_COLUMNS, clean_lines
 from spark_outliers.plans.page_views import BAND_SPAN, BAND_WEIGHT, clean_page_views
 from spark_outliers.session import ship_package
-from spark_outliers.sources.schemas import TEXT_LINES
 from spark_outliers.sources.text_logs import whitespace_log_scan
 
 BATCH_COL = "batch_id"
@@ -251,7 +250,6 @@ def read_user_bands(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 __all__ = [
-    "TEXT_LINES",
     "file_stream",
     "clean_page_views_stream",
     "access_log_parse_stream",
