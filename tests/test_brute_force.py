@@ -6,12 +6,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from spark_outliers.operators.missing import handle_missing
 from spark_outliers.plans import access_log, clustering, page_views, properties
 from spark_outliers.sources.tables import read_table
-from tests.test_operators import _brute_dbscan
 
 
 def _tokens(line: str) -> list[str]:
