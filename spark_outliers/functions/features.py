@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spark_outliers.functions.text import _col
 
 # FIPS county codes of the property records: 6037 and 6059 are named, every other code
-# (null included) falls to the last county, as the original rule does.
+# (null included) falls to the last county.
 FIPS_COUNTY_NAMES = {6037: "Los_Angeles", 6059: "Orange"}
 FIPS_OTHER_COUNTY = "Ventura"
 
