@@ -29,8 +29,7 @@ def benchmark_windows(benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, packed = [], []
-        for item, raw in zip(batch.column("item_id").to_pylist(), raw_texts(batch.column("text"))):
-            words = WORDS.hashes(raw)
+        for item, (words,) in zip(batch.column("item_id").to_pylist(), WORDS.texts(batch.column("text"))):
             size = min(length, len(words))
             for k in range(len(words) - size + 1 if size else 0):
                 ids.append(item)
@@ -50,13 +49,13 @@ class WindowSet:
         order = np.argsort(hashes)
         self.length, self.hashes, self.words, self.items = length, hashes[order], words[order], [items[k] for k in order]
 
-    def find(self, words: np.ndarray) -> list[tuple[str | None, int, int]]:
-        """``(item, first word, end)`` of every window that occurs, neighbours joined."""
-        hashes = windows(words, self.length)
-        if not len(hashes):
-            return []
+    def find(self, words: np.ndarray, hashes: np.ndarray) -> list[tuple[str, int, int]]:
+        """``(item, first word, end)`` of every window that occurs, neighbours joined.
+
+        ``hashes`` are those of the text's windows.
+        """
         place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        found: dict[str | None, list[list[int]]] = {}
+        found: dict[str, list[list[int]]] = {}
         for at in np.flatnonzero(self.hashes[place] == hashes).tolist():
             if np.array_equal(self.words[place[at]], words[at : at + self.length]):
                 for item in self.items[place[at]]:
@@ -99,9 +98,9 @@ def _scanner(sets):
     @F.arrow_udf(f"struct<n_words:long,hits:{_HITS}>")
     def scan(text: pa.Array) -> pa.Array:
         out = []
-        for raw in raw_texts(text):
-            words = WORDS.hashes(raw)
-            out.append({"n_words": len(words), "hits": [{"item_id": i, "first": a, "end": b} for s in sets.value for i, a, b in s.find(words)]})
+        for words, *hashes in WORDS.texts(text, *(s.length for s in sets.value)):
+            hits = [{"item_id": i, "first": a, "end": b} for s, own in zip(sets.value, hashes) for i, a, b in s.find(words, own)]
+            out.append({"n_words": len(words), "hits": hits})
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("hits", pa.list_(_HIT))]))
 
     return scan

@@ -13,13 +13,15 @@ roots still shared by different groups are searched for further links.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_outliers.llm.filters import KeyFilter
-from spark_outliers.llm.words import BLANKS, Splitter, map_batches, mix, raw_texts, read, windows
+from spark_outliers.llm.words import BLANKS, Splitter, map_batches, read, windows
 from spark_outliers.operators.components import connected_components
 from spark_outliers.operators.io import Workspace
 from spark_outliers.session import ship_package
@@ -27,19 +29,24 @@ from spark_outliers.session import ship_package
 WORDS = Splitter(BLANKS, fold_case=True)
 SHINGLE = 5
 PERCENT = 75
-MAX_COMMON = 200_000  # n-grams ordered by how common they are; the order alone depends on it
+MAX_COMMON = 100_000  # n-grams ordered by how common they are; the order alone depends on it
 BRANCH = 256  # sets in one tree
 
 
-def ngram_set(raw: np.ndarray, length: int = SHINGLE) -> np.ndarray:
-    """Distinct n-grams of a text as sorted 63-bit hashes; a shorter text is one n-gram."""
-    words = WORDS.hashes(raw)
-    return np.unique(windows(words, min(length, len(words))) >> np.uint64(1)) if len(words) else words
+def ngram_sets(texts: pa.Array, length: int = SHINGLE) -> Iterator[np.ndarray]:
+    """Each text's distinct n-grams as sorted 63-bit hashes; a shorter text is one n-gram."""
+    for words, grams in WORDS.texts(texts, length):
+        if 0 < len(words) < length:
+            grams = windows(words, len(words))
+        grams = np.sort(grams >> np.uint64(1))
+        repeats = np.flatnonzero(grams[1:] == grams[:-1])
+        yield np.delete(grams, repeats) if len(repeats) else grams
 
 
 def set_id(keys: np.ndarray) -> int:
-    """A 64-bit name that equal sets share."""
-    return int(mix(mix(keys).sum(keepdims=True) + np.uint64(len(keys))).view(np.int64)[0])
+    """A 64-bit name that equal sets share, as a signed number."""
+    name = (int(keys.sum()) * 0x9E3779B97F4A7C15 + len(keys)) % (1 << 64)
+    return name - (name >> 63 << 64)
 
 
 class Order:
@@ -48,12 +55,17 @@ class Order:
     def __init__(self, common: np.ndarray):
         place = np.argsort(common)
         self.keys, self.rank = common[place], place.astype(np.uint64)
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[common & np.uint64((1 << 20) - 1)] = True
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
+        own = np.flatnonzero(self.maybe[keys & np.uint64((1 << 20) - 1)])
+        if not len(own):
             return keys
-        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.sort(np.where(self.keys[place] == keys, self.rank[place] + np.uint64(1 << 63), keys))
+        place = np.minimum(np.searchsorted(self.keys, keys[own]), len(self.keys) - 1)
+        keys = keys.copy()
+        keys[own] = np.where(self.keys[place] == keys[own], self.rank[place] + np.uint64(1 << 63), keys[own])
+        return np.sort(keys)
 
 
 def roots(ordered: np.ndarray) -> np.ndarray:
@@ -113,6 +125,21 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return members.unionByName(queries).groupBy("b", "tree").applyInArrow(walk, "src long, dst long")
 
 
+def _most_common(counted: DataFrame, work: Workspace) -> np.ndarray:
+    """N-grams by how often they are seen, at most ``MAX_COMMON``, rarest first."""
+    seen = work.save(counted.groupBy("key").agg(F.sum("seen").alias("seen")), "seen")
+    levels = seen.groupBy(F.floor(F.log2("seen")).alias("level")).count().orderBy(F.desc("level")).collect()
+    total, least = 0, 64
+    for row in levels:
+        total += row["count"]
+        if total > MAX_COMMON:
+            break
+        least = row["level"]
+    common = seen.where(F.col("seen") >= float(2**least)).toPandas().sort_values(["seen", "key"])
+    work.drop("seen")
+    return common["key"].to_numpy(np.int64).view(np.uint64)
+
+
 def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(documents, groups)``: each document's ``n_shingles`` and ``set_id``, and each linked
     set's group as ``node, comp``.  Sets without a row in ``groups`` are linked with no other.
@@ -122,51 +149,55 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     work = Workspace(spark, "jaccard")
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [ngram_set(raw) for raw in raw_texts(batch.column("text"))]
+        sets = list(ngram_sets(batch.column("text")))
         names = [set_id(s) for s in sets]
-        keys, seen = np.unique(np.concatenate([np.empty(0, np.uint64), *dict(zip(names, sets)).values()]), return_counts=True)
-        keys, seen = keys[seen > 2], seen[seen > 2]
-        absent = lambda n, kind: pa.nulls(n, kind)
-        return pa.RecordBatch.from_arrays([
-            pa.concat_arrays([batch.column("doc_id"), absent(len(keys), pa.int64())]), pa.array([*names, *[None] * len(keys)], pa.int64()),
-            pa.array([*map(len, sets), *[None] * len(keys)], pa.int64()), pa.concat_arrays([absent(len(sets), pa.int64()), pa.array(keys.view(np.int64))]), pa.concat_arrays([absent(len(sets), pa.int64()), pa.array(seen)]),
-        ], ["doc_id", "set_id", "n_shingles", "key", "seen"])
+        keys, seen = np.unique(np.concatenate(list(dict(zip(names, sets)).values())), return_counts=True)
+        keys, seen = keys[seen > 2].view(np.int64), seen[seen > 2]
+        of_sets, of_keys = pa.nulls(len(sets), pa.int64()), pa.nulls(len(keys), pa.int64())
+        columns = [(batch.column("doc_id"), of_keys), (pa.array(names, pa.int64()), of_keys), (pa.array(map(len, sets), pa.int64()), of_keys), (of_sets, pa.array(keys)), (of_sets, pa.array(seen))]
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["doc_id", "set_id", "n_shingles", "key", "seen"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = work.save(map_batches(texts, describe, "doc_id long, set_id long, n_shingles long, key long, seen long"), "described")
-    common = described.where("key is not null").groupBy("key").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "key").limit(MAX_COMMON).toPandas()
-    order = spark.sparkContext.broadcast(Order(common["key"].to_numpy(np.int64)[::-1].astype(np.uint64)))
+    order = spark.sparkContext.broadcast(Order(_most_common(described.where("key is not null"), work)))
 
     def list_roots(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = {set_id(s): s for s in map(ngram_set, raw_texts(batch.column("text")))}
+        sets = {set_id(s): s for s in ngram_sets(batch.column("text"))}
         return pa.RecordBatch.from_pydict({"key": np.concatenate([roots(order.value(s)) for s in sets.values()]).view(np.int64)})
 
     held = map_batches(texts, list_roots, "key long").groupBy("key").count().where("count > 1").select("key")
     shared = KeyFilter(work.save(held, "roots"))
 
+    def list_rooted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = {set_id(s): order.value(s) for s in ngram_sets(batch.column("text"))}
+        own = [np.flatnonzero(shared(roots(s))) for s in sets.values()]
+        each = [len(x) for x in own]
+        keys = np.concatenate([s[x] for s, x in zip(sets.values(), own)])
+        return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "set_id": np.repeat(np.array(list(sets), np.int64), each), "n": np.repeat([len(s) for s in sets.values()], each), "at": np.concatenate(own)})
+
+    rooted = map_batches(texts, list_rooted, "key long, set_id long, n long, at long")
+    rooted = work.save(rooted.groupBy("key", "set_id").agg(F.first("n").alias("n"), F.first("at").alias("at")), "rooted")
+    met = work.save(rooted.join(rooted.groupBy("key").count().where("count > 1").select("key"), "key"), "met")
+    wanted = KeyFilter(met.select("set_id").distinct())
+
     def list_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = {}
-        for keys in map(ngram_set, raw_texts(batch.column("text"))):
-            ordered = order.value(keys)
-            own = np.flatnonzero(shared(roots(ordered)))
-            if len(own):
-                rows[set_id(keys)] = {"n": len(ordered), "ordered": ordered.tobytes(), "roots": [{"key": k, "at": i} for k, i in zip(ordered[own].view(np.int64).tolist(), own.tolist())]}
-        kind = pa.schema([("set_id", pa.int64()), ("n", pa.int64()), ("ordered", pa.binary()), ("roots", pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int64())])))])
-        return pa.RecordBatch.from_pylist([{"set_id": name, **row} for name, row in rows.items()], kind)
-
-    sets = map_batches(texts, list_sets, "set_id long, n long, ordered binary, roots array<struct<key:long,at:long>>").dropDuplicates(["set_id"])
-    sets = work.save(sets, "sets")
-    rooted = work.save(sets.select("set_id", "n", F.inline("roots")), "rooted")
+        sets = {set_id(s): s for s in ngram_sets(batch.column("text"))}
+        names = np.array(list(sets), np.int64)
+        names = names[wanted(names.view(np.uint64))]
+        return pa.RecordBatch.from_pydict({"set_id": names, "ordered": pa.array([order.value(sets[k]).tobytes() for k in names.tolist()], pa.binary())})
+
+    sets = work.save(map_batches(texts, list_sets, "set_id long, ordered binary").dropDuplicates(["set_id"]), "sets")
+    work.drop("roots", "rooted")
 
     # One leader for each set: of the smallest sets under its roots, the one it meets most often.
-    leaders = rooted.groupBy("key").agg(F.min(F.struct(F.col("set_id").alias("b"), F.col("n").alias("m"))).alias("lead"), F.count("*").alias("held")).where("held > 1").select("key", "lead.*")
-    met = rooted.join(leaders, "key").where((F.col("set_id") != F.col("b")) & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))).groupBy("set_id", "b").count()
-    pairs = met.groupBy(F.col("set_id").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    leaders = met.groupBy("key").agg(F.min(F.struct(F.col("set_id").alias("b"), F.col("n").alias("m"))).alias("lead")).select("key", "lead.*")
+    under = met.join(leaders, "key").where((F.col("set_id") != F.col("b")) & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))).groupBy("set_id", "b").count()
+    pairs = under.groupBy(F.col("set_id").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = work.save(_verify(work.save(pairs, "led"), sets), "led_links")
 
     # Further links lie between groups: only roots that several groups hold are searched.
     groups = connected_components(links)
-    placed = rooted.join(groups, rooted["set_id"] == groups["node"], "left").select("key", "set_id", "n", "at", F.coalesce("comp", "set_id").alias("comp"))
+    placed = met.join(groups, met["set_id"] == groups["node"], "left").select("key", "set_id", "n", "at", F.coalesce("comp", "set_id").alias("comp"))
     placed = work.save(placed, "placed")
     mixed = placed.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high").select("key")
     open_roots = work.save(placed.join(mixed, "key"), "open")

@@ -25,10 +25,11 @@ KINDS = ["email", "ip", "card", "phone", "iban", "person", "social_id"]
 STRICT = KINDS[:4]
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_DIGITS = re.compile(r"[^0-9]")
+_DIGIT = re.compile(r"[0-9]")
+_OTHERS = re.compile(r"[^0-9]")
 
 # Looser patterns for what the strict ones miss.
 LOOSE = {
@@ -38,6 +39,8 @@ LOOSE = {
     "person": re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof)\. [A-Z][a-z]{1,30}(?: [A-Z][a-z]{1,30})?"),
     "social_id": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
+# Text without any of these cannot match the pattern; the others need a digit.
+NEEDED = {"email": ("(at)", "(at]", "[at)", "[at]"), "person": ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ")}
 # Known values, and words that stand before personal data or before other numbers.
 GAZETTEER = {
     "email": {"com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk"},
@@ -80,10 +83,12 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, by kind and then start."""
     spans = [("email", *span) for span in _emails(text)]
+    if not _DIGIT.search(text):
+        return spans
     spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for kind, pattern, low, high in (("card", _CARD, 13, 19), ("phone", _PHONE, 9, 15)):
         for m in pattern.finditer(text):
-            digits = _DIGITS.sub("", m[0])
+            digits = _OTHERS.sub("", m[0])
             if low <= len(digits) <= high and (kind == "phone" or passes_luhn(digits)):
                 spans.append((kind, *m.span()))
     return spans
@@ -105,8 +110,10 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     Votes are ``+`` (personal), ``-`` (not) or ``0`` (no opinion), in the order of LABELERS.
     """
     used = np.array(sorted((a, b) for _, a, b in taken), int).reshape(-1, 2)
-    out = []
+    out, has_digit = [], bool(_DIGIT.search(text))
     for kind, pattern in LOOSE.items():
+        if not (any(part in text for part in NEEDED[kind]) if kind in NEEDED else has_digit):
+            continue
         for m in pattern.finditer(text):
             a, b = m.span()
             if len(used) and np.any((used[:, 0] < b) & (a < used[:, 1])):

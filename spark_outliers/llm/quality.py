@@ -34,13 +34,17 @@ for _k, _members in enumerate(_CLASSES):
 FEATURES = ["capitals", "small_letters", "digits", "blanks", "line_ends", "sentence_marks", "exclamations", "brackets", "symbols", "non_ascii", "log_length", "word_length", "distinct_words", "top_word", "distinct_lines", "line_words"]
 
 
-def text_features(raw: np.ndarray) -> np.ndarray:
-    """The ``FEATURES`` of one text; all are 0 for a text without words."""
-    words = WORDS.hashes(raw)
+def text_features(texts: pa.Array) -> np.ndarray:
+    """The ``FEATURES`` of each text, one per row."""
+    found = zip(raw_texts(texts), WORDS.texts(texts), LINES.texts(texts))
+    return np.array([_features(raw, words, lines) for raw, (words,), (lines,) in found]).reshape(-1, len(FEATURES))
+
+
+def _features(raw: np.ndarray, words: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Features of one text from its bytes, words and lines; all 0 without words."""
     if not len(words):
         return np.zeros(len(FEATURES))
     counts = np.unique(words, return_counts=True)[1]
-    lines = LINES.hashes(raw)
     shares = np.bincount(raw, minlength=256) @ _CLASS_OF / len(raw)
     n = len(words)
     return np.append(shares, [np.log(len(raw)), len(raw) / n, len(counts) / n, counts.max() / n, len(np.unique(lines)) / max(1, len(lines)), np.log(n / max(1, len(lines)))])
@@ -159,8 +163,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [text_features(raw) for raw in raw_texts(batch.column("text"))]
-        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "x": pa.array([r.tolist() for r in rows], pa.list_(pa.float64()))})
+        x = pa.array(text_features(batch.column("text")).tolist(), pa.list_(pa.float64()))
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "x": x})
 
     rows = map_batches(chosen, features, "doc_id long, quality int, x array<double>").toPandas().sort_values("doc_id", kind="stable")
     rows = rows.drop_duplicates("doc_id")
@@ -174,8 +178,7 @@ def score_text(spark: SparkSession, model: AdditiveModel):
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        x = np.array([text_features(raw) for raw in raw_texts(text)]).reshape(-1, len(FEATURES))
-        return pa.array(model.score(x))
+        return pa.array(model.score(text_features(text)))
 
     return score
 

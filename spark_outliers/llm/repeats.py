@@ -26,11 +26,13 @@ WORDS = Splitter(BLANKS, fold_case=False)
 WINDOW = 50
 
 
-def anchors(words: np.ndarray, length: int) -> np.ndarray:
-    """For every window of ``length`` words, the smallest hash among its half-length windows."""
-    low = windows(words, length // 2)
-    reach, width = length - length // 2 + 1, 1
-    if len(words) < length:
+def anchors(halves: np.ndarray, length: int) -> np.ndarray:
+    """For every window of ``length`` words, the smallest hash among its half-length windows.
+
+    ``halves`` are the hashes of a text's windows of ``length // 2`` words.
+    """
+    low, reach, width = halves, length - length // 2 + 1, 1
+    if len(low) < reach:
         return low[:0]
     while 2 * width <= reach:
         low = np.minimum(low[:-width], low[width:])
@@ -38,10 +40,11 @@ def anchors(words: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(low[: len(low) - (reach - width)], low[reach - width :])
 
 
-def _per_document(docs: DataFrame, keys_of) -> DataFrame:
-    """Distinct ``key, doc_id`` of each document, with keys by ``keys_of(word hashes)``."""
+def _per_document(docs: DataFrame, length: int, choose) -> DataFrame:
+    """Distinct ``key, doc_id`` of each document, with keys by ``choose(windows, anchors)``."""
     def list_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [np.unique(keys_of(WORDS.hashes(raw))) for raw in raw_texts(batch.column("text"))]
+        hashed = WORDS.texts(batch.column("text"), length, length // 2)
+        found = [np.unique(choose(whole, anchors(halves, length))) for _, whole, halves in hashed]
         rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
         return pa.RecordBatch.from_pydict({"key": np.concatenate(found).view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(rows))})
 
@@ -57,8 +60,8 @@ def _in_several(keys: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     """``doc_id, repeats``: hashes of the document's windows that a smaller doc_id also holds."""
     work = Workspace(docs.sparkSession, "repeats")
-    shared = KeyFilter(work.save(_in_several(_per_document(docs, lambda w: anchors(w, length))).select("key"), "anchors"))
-    held = work.save(_per_document(docs, lambda w: windows(w, length)[shared(anchors(w, length))]), "windows")
+    shared = KeyFilter(work.save(_in_several(_per_document(docs, length, lambda whole, low: low)).select("key"), "anchors"))
+    held = work.save(_per_document(docs, length, lambda whole, low: whole[shared(low)]), "windows")
     later = held.join(_in_several(held), "key").where("doc_id > first")
     return work.save(later.groupBy("doc_id").agg(F.collect_list("key").alias("repeats")), "repeats")
 

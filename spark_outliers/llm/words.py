@@ -17,7 +17,7 @@ from spark_outliers.session import ship_package
 BLANKS = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 _BASE = 0x9E3779B97F4A7C15
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 18  # bytes of text hashed at once
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -47,7 +47,7 @@ class _Powers:
 _powers = _Powers(_BASE)
 
 
-def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def rolling(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """Rabin-Karp hash of ``values[start:end]`` for every given range, modulo 2**64."""
     up, down = _powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
@@ -55,10 +55,17 @@ def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def windows(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every window of ``length`` consecutive words, by its first word."""
+    n = len(hashes) - length + 1
+    return rolling(hashes, slice(0, n), slice(length, n + length)) if n > 0 else hashes[:0]
+
+
 class Splitter:
     """Splits texts into maximal runs of bytes outside ``separators``."""
 
     def __init__(self, separators: bytes, fold_case: bool):
+        self.gap = separators[:1]
         self.inside = np.ones(256, bool)
         self.inside[list(separators)] = False
         fold = np.arange(256)
@@ -68,28 +75,50 @@ class Splitter:
 
     def spans(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Byte positions where words start and end (exclusive)."""
-        edges = np.flatnonzero(np.diff(self.inside[raw].view(np.int8), prepend=0, append=0))
+        if not len(raw):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        inside = self.inside[raw]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        edges = np.concatenate([[0] if inside[0] else [], edges, [len(raw)] if inside[-1] else []]).astype(np.int64)
         return edges[::2], edges[1::2]
 
     def hashes(self, raw: np.ndarray) -> np.ndarray:
-        """One 64-bit hash per word; long texts are hashed a megabyte at a time."""
-        starts, ends = self.spans(raw)
+        """One 64-bit hash per word."""
+        return self._hashes(raw, *self.spans(raw))
+
+    def _hashes(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         out, i = np.empty(len(starts), np.uint64), 0
-        while i < len(starts):
-            j = max(i + 1, int(np.searchsorted(ends, starts[i] + _SEGMENT, "right")))
+        while i < len(starts):  # a long text goes piece by piece, cut between words
+            j = max(i + 1, int(np.searchsorted(ends, starts[i] + 2 * _SEGMENT, "right")))
             low = starts[i]
             out[i:j] = rolling(self.value[raw[low : ends[j - 1]]], starts[i:j] - low, ends[i:j] - low)
             i = j
         return out
 
-
-def windows(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every window of ``length`` consecutive words, by its first word."""
-    n = max(0, len(hashes) - length + 1)
-    if not n:
-        return np.empty(0, np.uint64)
-    starts = np.arange(n)
-    return rolling(hashes, starts, starts + length)
+    def texts(self, column: pa.Array, *lengths: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each text its word hashes and, per length, its window hashes.
+
+        Many texts are hashed together, so that the cost per text stays small.
+        """
+        held: list[np.ndarray] = []
+        size = 0
+        for raw in raw_texts(column):
+            if held and size + len(raw) > _SEGMENT:
+                yield from self._together(held, lengths)
+                held, size = [], 0
+            held.append(raw)
+            size += len(raw) + 1
+        if held:
+            yield from self._together(held, lengths)
+
+    def _together(self, held: list[np.ndarray], lengths: tuple[int, ...]) -> Iterator[tuple[np.ndarray, ...]]:
+        raw = np.frombuffer(self.gap.join(held), np.uint8)
+        starts, ends = self.spans(raw)
+        words = self._hashes(raw, starts, ends)
+        found = [windows(words, n) for n in lengths]
+        first = np.searchsorted(starts, np.cumsum([0, *(len(x) + 1 for x in held)])).tolist()
+        for a, b in zip(first[:-1], first[1:]):
+            yield words[a:b], *(w[a : max(a, b - n + 1)] for w, n in zip(found, lengths))
 
 
 def raw_texts(column: pa.Array) -> Iterator[np.ndarray]:
@@ -97,7 +126,7 @@ def raw_texts(column: pa.Array) -> Iterator[np.ndarray]:
     column = column.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    for a, b in zip(offsets[:-1], offsets[1:]):
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         yield data[a:b]
 
 
