@@ -83,7 +83,7 @@ def mark_hits(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW, block
     blocks = max(1, -(-found.count() // block_windows))
     marked = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("n_words"), F.array().cast(_HITS).alias("hits"))
     for k in range(blocks):
-        rows = found.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == k).toPandas()
+        rows = found.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == k).toArrow().to_pandas()
         lengths = rows["words"].map(len) // 8
         sets = spark.sparkContext.broadcast([WindowSet(int(n), own["words"].tolist(), [list(x) for x in own["items"]]) for n, own in rows.groupby(lengths)])
         marked = marked.withColumn("new", _scanner(sets)(F.col("row.text")))

@@ -21,9 +21,9 @@ class KeyFilter:
         self.mask = min(MAX_BITS, 1 << max(16, (16 * keys.count()).bit_length())) - 1
         place = F.col(name).bitwiseAND(F.lit(self.mask).cast("long"))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63).cast("long")).cast("int"))
-        found = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        found = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
         words = np.zeros((self.mask + 1) // 64, np.int64)
-        words[found["word"]] = found["bits"]
+        words[found["word"].to_numpy()] = found["bits"].to_numpy()
         self.shared = keys.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:

@@ -135,9 +135,9 @@ def _most_common(counted: DataFrame, work: Workspace) -> np.ndarray:
         if total > MAX_COMMON:
             break
         least = row["level"]
-    common = seen.where(F.col("seen") >= float(2**least)).toPandas().sort_values(["seen", "key"])
+    common = seen.where(F.col("seen") >= float(2**least)).toArrow().sort_by([("seen", "ascending"), ("key", "ascending")])
     work.drop("seen")
-    return common["key"].to_numpy(np.int64).view(np.uint64)
+    return common["key"].to_numpy().view(np.uint64)
 
 
 def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

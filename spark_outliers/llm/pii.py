@@ -162,7 +162,7 @@ def train(docs: DataFrame) -> set[tuple[str, str]]:
     def vote(text: pa.Array) -> pa.Array:
         return pa.array([[f"{k} {v}" for k, _, _, v in candidates(t or "", strict_spans(t or ""))] for t in text.to_pylist()], pa.list_(pa.string()))
 
-    counted = docs.select(F.explode(vote("text")).alias("seen")).groupBy("seen").count().orderBy("seen").toPandas()
+    counted = docs.select(F.explode(vote("text")).alias("seen")).groupBy("seen").count().orderBy("seen").toArrow().to_pandas()
     if counted.empty:
         return set()
     seen = [tuple(s.split()) for s in counted["seen"]]

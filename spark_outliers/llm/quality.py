@@ -166,7 +166,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         x = pa.array(text_features(batch.column("text")).tolist(), pa.list_(pa.float64()))
         return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "x": x})
 
-    rows = map_batches(chosen, features, "doc_id long, quality int, x array<double>").toPandas().sort_values("doc_id", kind="stable")
+    rows = map_batches(chosen, features, "doc_id long, quality int, x array<double>").toArrow().to_pandas().sort_values("doc_id", kind="stable")
     rows = rows.drop_duplicates("doc_id")
     x = np.array(rows["x"].tolist(), float).reshape(-1, len(FEATURES))
     return fit(x, rows["quality"].to_numpy(float))

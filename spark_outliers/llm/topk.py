@@ -102,9 +102,9 @@ def _kth_scores(points: DataFrame, queries, low: np.ndarray, high: np.ndarray, k
             query, cell = np.nonzero(total)
             yield pa.RecordBatch.from_pydict({"query": query, "bin": cell, "n": total[query, cell]})
 
-        counts = points.mapInArrow(count, "query long, bin long, n long").groupBy("query", "bin").agg(F.sum("n").alias("n")).toPandas()
+        counts = points.mapInArrow(count, "query long, bin long, n long").groupBy("query", "bin").agg(F.sum("n").alias("n")).toArrow()
         total = np.zeros((len(low), BINS), np.int64)
-        total[counts["query"], counts["bin"]] = counts["n"]
+        total[counts["query"].to_numpy(), counts["bin"].to_numpy()] = counts["n"].to_numpy()
         # Best range first: the one in which the count from above reaches k.
         reached = above[:, None] + np.cumsum(total[:, ::-1], axis=1)
         place = np.where(reached[:, -1] >= k, np.argmax(reached >= k, axis=1), BINS - 1)
