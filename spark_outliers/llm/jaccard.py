@@ -7,8 +7,8 @@ that starts from the common end, where near copies run along the same path.  A w
 query set counts each shared path once and leaves a branch as soon as the rest of the query
 can no longer reach the required overlap.
 
-Groups of near copies are not paired off.  Each set is first joined to one leader, and only
-roots still shared by different groups are searched for further links.
+Groups of near copies are not paired off.  Each set is first compared with a few leaders, and
+only roots still shared by different groups are searched for further links.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ SHINGLE = 5
 PERCENT = 75
 MAX_COMMON = 100_000  # n-grams ordered by how common they are; the order alone depends on it
 BRANCH = 256  # sets in one tree
+LEADERS = 8  # sets under a root that all others there are compared with first
 
 
 def ngram_sets(texts: pa.Array, length: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -74,9 +75,26 @@ def roots(ordered: np.ndarray) -> np.ndarray:
     return ordered[: n - -(-PERCENT * n // 100) + 1] if n else ordered
 
 
-def required(n: Column, m: Column) -> Column:
-    """Smallest overlap at which sets of sizes ``n`` and ``m`` are linked."""
-    return F.ceil((n + m) * PERCENT / (100 + PERCENT))
+def _share(size: Column) -> Column:
+    """The smallest overlap that a set of this size needs with any other."""
+    return F.ceil(size * PERCENT / 100)
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` (``a > b``) that meet under enough roots to be linked.
+
+    ``met`` has a row per shared root with both sets, ``x`` and ``y``: their name ``a``, size
+    ``n`` and the root's place ``at``.  What linked sets must share, and the larger one
+    cannot hold beyond its roots, they share among their roots, at places early enough for
+    the smaller one to hold the rest.
+    """
+    pairs = met.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).where("x.a <> y.a")
+    n, m = F.col("x.n"), F.col("y.n")
+    tail = _share(F.greatest(n, m))
+    early = F.when(n <= m, n - F.col("x.at")).otherwise(m - F.col("y.at")) >= tail
+    needed = F.ceil((n + m) * PERCENT / (100 + PERCENT)) - tail + 1
+    close = pairs.where((F.least(n, m) >= tail) & early)
+    return close.groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b"), needed.alias("needed")).count().where("count >= needed").select("a", "b")
 
 
 def tree_links(sets: list[np.ndarray], query: np.ndarray) -> list[bool]:
@@ -178,37 +196,40 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rooted = map_batches(texts, list_rooted, "key long, set_id long, n long, at long")
     rooted = work.save(rooted.groupBy("key", "set_id").agg(F.first("n").alias("n"), F.first("at").alias("at")), "rooted")
     met = work.save(rooted.join(rooted.groupBy("key").count().where("count > 1").select("key"), "key"), "met")
-    wanted = KeyFilter(met.select("set_id").distinct())
+    work.drop("roots", "rooted")
 
-    def list_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = {set_id(s): s for s in ngram_sets(batch.column("text"))}
-        names = np.array(list(sets), np.int64)
-        names = names[wanted(names.view(np.uint64))]
-        return pa.RecordBatch.from_pydict({"set_id": names, "ordered": pa.array([order.value(sets[k]).tobytes() for k in names.tolist()], pa.binary())})
+    def ordered_sets(pairs: DataFrame, name: str) -> DataFrame:
+        """``set_id, ordered`` of the sets in ``pairs``, and of a few others."""
+        wanted = KeyFilter(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
 
-    sets = work.save(map_batches(texts, list_sets, "set_id long, ordered binary").dropDuplicates(["set_id"]), "sets")
-    work.drop("roots", "rooted")
+        def list_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
+            sets = {set_id(s): s for s in ngram_sets(batch.column("text"))}
+            names = np.array(list(sets), np.int64)
+            names = names[wanted(names.view(np.uint64))]
+            return pa.RecordBatch.from_pydict({"set_id": names, "ordered": pa.array([order.value(sets[k]).tobytes() for k in names.tolist()], pa.binary())})
+
+        return work.save(map_batches(texts, list_sets, "set_id long, ordered binary").dropDuplicates(["set_id"]), name)
 
-    # One leader for each set: of the smallest sets under its roots, the one it meets most often.
-    leaders = met.groupBy("key").agg(F.min(F.struct(F.col("set_id").alias("b"), F.col("n").alias("m"))).alias("lead")).select("key", "lead.*")
-    under = met.join(leaders, "key").where((F.col("set_id") != F.col("b")) & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))).groupBy("set_id", "b").count()
-    pairs = under.groupBy(F.col("set_id").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = work.save(_verify(work.save(pairs, "led"), sets), "led_links")
+    # Star joins: each root names a few leaders, the same ones in most roots of a large group.
+    member = F.struct(F.col("set_id").alias("a"), "n", "at")
+    first = [F.min(F.struct(F.xxhash64("set_id", F.lit(k)), member.alias("lead"))).alias(f"l{k}") for k in range(LEADERS)]
+    leaders = met.groupBy("key").agg(*first).select("key", F.explode(F.array_distinct(F.array(*[f"l{k}.lead" for k in range(LEADERS)]))).alias("y"))
+    led = work.save(_candidates(met.select("key", member.alias("x")).join(leaders, "key")), "led")
+    links = work.save(_verify(led, ordered_sets(led, "led_sets")), "led_links")
 
-    # Further links lie between groups: only roots that several groups hold are searched.
+    # Further links lie between groups.  Under each root, every set outside the root's largest
+    # group meets all the others; roots that one group holds alone are done.
+    work.drop("led_sets")
     groups = connected_components(links)
-    placed = met.join(groups, met["set_id"] == groups["node"], "left").select("key", "set_id", "n", "at", F.coalesce("comp", "set_id").alias("comp"))
+    placed = met.join(groups, met["set_id"] == groups["node"], "left").select("key", member.alias("x"), F.coalesce("comp", "set_id").alias("comp"))
     placed = work.save(placed, "placed")
-    mixed = placed.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high").select("key")
-    open_roots = work.save(placed.join(mixed, "key"), "open")
-    small = open_roots.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("at").alias("bt"), F.col("comp").alias("b_comp"))
-    # A set's first common n-gram with a larger one lies before what both must share.
-    small = small.where(F.col("m") - F.col("bt") >= required(F.col("m"), F.col("m")))
-    n, m = F.col("n"), F.col("m")
-    fits = (F.col("comp") != F.col("b_comp")) & ((n > m) | ((n == m) & (F.col("set_id") > F.col("b")))) & (100 * m >= PERCENT * n)
-    reach = F.least(n - F.col("at"), m - F.col("bt")) >= required(n, m)
-    pairs = open_roots.join(small, "key").where(fits & reach).select(F.col("set_id").alias("a"), "b").distinct()
-    more = work.save(_verify(work.save(pairs, "others"), sets), "other_links")
+    largest = placed.groupBy("key", "comp").count().groupBy("key").agg(F.max_by("comp", F.struct("count", "comp")).alias("largest"), F.count("*").alias("groups"))
+    open_roots = work.save(placed.join(largest.where("groups > 1"), "key"), "open")
+    minor = open_roots.where("comp <> largest").select("key", F.col("x").alias("y"), F.col("comp").alias("y_comp"))
+    across = open_roots.join(minor, "key").where("comp <> y_comp and (comp = largest or x.a > y.a)")
+    others = work.save(_candidates(across), "others")
+    more = work.save(_verify(others, ordered_sets(others, "other_sets")), "other_links")
+    work.drop("other_sets", "placed", "open")
     return described.where("key is null").select("doc_id", "set_id", "n_shingles"), connected_components(links.unionByName(more))
 
 
