@@ -80,13 +80,14 @@ def _share(size: Column) -> Column:
     return F.ceil(size * PERCENT / 100)
 
 
-def _candidates(met: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` (``a > b``) that meet under enough roots to be linked.
+def _candidates(met: DataFrame, part: float = 1.0) -> DataFrame:
+    """Pairs ``a, b`` (``a > b``) that meet under enough roots to be linked, with their ``count``.
 
     ``met`` has a row per shared root with both sets, ``x`` and ``y``: their name ``a``, size
     ``n`` and the root's place ``at``.  What linked sets must share, and the larger one
     cannot hold beyond its roots, they share among their roots, at places early enough for
-    the smaller one to hold the rest.
+    the smaller one to hold the rest.  If ``met`` holds only some of the roots that pairs share,
+    ``part`` of that number is asked for.
     """
     pairs = met.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).where("x.a <> y.a")
     n, m = F.col("x.n"), F.col("y.n")
@@ -94,7 +95,7 @@ def _candidates(met: DataFrame) -> DataFrame:
     early = F.when(n <= m, n - F.col("x.at")).otherwise(m - F.col("y.at")) >= tail
     needed = F.ceil((n + m) * PERCENT / (100 + PERCENT)) - tail + 1
     close = pairs.where((F.least(n, m) >= tail) & early)
-    return close.groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b"), needed.alias("needed")).count().where("count >= needed").select("a", "b")
+    return close.groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b"), needed.alias("needed")).count().where(F.col("count") >= F.col("needed") * part).select("a", "b", "count")
 
 
 def tree_links(sets: list[np.ndarray], query: np.ndarray) -> list[bool]:
@@ -210,26 +211,31 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
         return work.save(map_batches(texts, list_sets, "set_id long, ordered binary").dropDuplicates(["set_id"]), name)
 
-    # Star joins: each root names a few leaders, the same ones in most roots of a large group.
     member = F.struct(F.col("set_id").alias("a"), "n", "at")
-    first = [F.min(F.struct(F.xxhash64("set_id", F.lit(k)), member.alias("lead"))).alias(f"l{k}") for k in range(LEADERS)]
-    leaders = met.groupBy("key").agg(*first).select("key", F.explode(F.array_distinct(F.array(*[f"l{k}.lead" for k in range(LEADERS)]))).alias("y"))
-    led = work.save(_candidates(met.select("key", member.alias("x")).join(leaders, "key")), "led")
+    # Under each root, all sets are compared with a few leaders.  The sets with the fewest rarer
+    # n-grams are the least edited of a large group, and so the closest to the others.
+    orders = [F.struct("at", F.xxhash64("set_id", F.lit(k))) for k in range(LEADERS // 2)] + [F.struct(F.xxhash64("set_id", F.lit(k))) for k in range(LEADERS // 2)]
+    leaders = met.groupBy("key").agg(*[F.min_by(member, order).alias(f"l{k}") for k, order in enumerate(orders)])
+    leaders = leaders.select("key", F.explode(F.array_distinct(F.array(*[f"l{k}" for k in range(len(orders))]))).alias("y"))
+    near = _candidates(met.select("key", member.alias("x")).join(leaders, "key"), part=0.25)
+    near = near.select("a", "b", "count").union(near.select("b", "a", "count")).groupBy("a").agg(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False).alias("best"))
+    led = work.save(near.select("a", F.explode(F.slice("best", 1, 3)).alias("best")).select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct(), "led")
     links = work.save(_verify(led, ordered_sets(led, "led_sets")), "led_links")
-
-    # Further links lie between groups.  Under each root, every set outside the root's largest
-    # group meets all the others; roots that one group holds alone are done.
     work.drop("led_sets")
+
+    # Roots that one group holds alone are done.
     groups = connected_components(links)
     placed = met.join(groups, met["set_id"] == groups["node"], "left").select("key", member.alias("x"), F.coalesce("comp", "set_id").alias("comp"))
-    placed = work.save(placed, "placed")
-    largest = placed.groupBy("key", "comp").count().groupBy("key").agg(F.max_by("comp", F.struct("count", "comp")).alias("largest"), F.count("*").alias("groups"))
-    open_roots = work.save(placed.join(largest.where("groups > 1"), "key"), "open")
-    minor = open_roots.where("comp <> largest").select("key", F.col("x").alias("y"), F.col("comp").alias("y_comp"))
-    across = open_roots.join(minor, "key").where("comp <> y_comp and (comp = largest or x.a > y.a)")
-    others = work.save(_candidates(across), "others")
-    more = work.save(_verify(others, ordered_sets(others, "other_sets")), "other_links")
-    work.drop("other_sets", "placed", "open")
+    sizes = placed.groupBy("key", "comp").count().groupBy("key").agg(F.max_by("comp", F.struct("count", "comp")).alias("largest"), F.count("*").alias("groups"))
+    placed = work.save(placed.join(sizes.where("groups > 1").select("key", "largest"), "key"), "open")
+
+    # What is left is searched in full: under each root, every set outside the root's largest
+    # group meets all sets of other groups.
+    minor = placed.where("comp <> largest").select("key", F.col("x").alias("y"), F.col("comp").alias("y_comp"))
+    across = placed.join(minor, "key").where("comp <> y_comp and (comp = largest or x.a > y.a)")
+    others = work.save(_candidates(across).select("a", "b"), "others")
+    more = work.save(_verify(others, ordered_sets(others, "sets")), "links")
+    work.drop("sets")
     return described.where("key is null").select("doc_id", "set_id", "n_shingles"), connected_components(links.unionByName(more))
 
 
