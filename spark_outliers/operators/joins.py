@@ -1,4 +1,8 @@
-"""Joins: lookup enrichment with a size-checked broadcast, star decoding, row-id attachment."""
+"""Joins: lookup enrichment, star decoding, aligned series.
+
+No side is forced to broadcast: Spark broadcasts a side below its byte threshold and
+shuffles otherwise, which adaptive execution decides from measured sizes.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +11,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows; beyond it the join
-# falls back to a shuffle join, which adaptive execution can still turn into a broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the lookup side, never the fact side.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def left_enrich(
     facts: DataFrame,
     lookup: DataFrame,
     fact_key: str,
     lookup_key: str,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left-join every fact row to at most one lookup row (``lookup_key`` must be unique).
 
     Unmatched and null-keyed fact rows keep null lookup columns; the fact row count is kept.
     """
-    side = broadcast_if_small(lookup, max_broadcast_rows)
-    return facts.join(side, facts[fact_key] == side[lookup_key], "left")
+    return facts.join(lookup, facts[fact_key] == lookup[lookup_key], "left")
 
 
 def star_lookup(
@@ -44,32 +31,22 @@ def star_lookup(
     table_col: str = "code_table",
     id_col: str = "type_id",
     desc_col: str = "type_desc",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Decode several code columns through one long lookup table.
 
     ``lookups`` maps an output description column to ``(code_table value, fact id column)``.
-    The lookup is de-duplicated on (table, id) and each decode is a broadcast left join, so
-    the fact side is never shuffled.
+    The lookup is de-duplicated on (table, id) before each left join.
     """
     distinct_codes = codes.select(table_col, id_col, desc_col).dropDuplicates([table_col, id_col])
-    # One size check covers every decode: each one reads a slice of the same lookup table.
-    small = distinct_codes.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     out = facts
     for out_col, (table, fact_col) in lookups.items():
         dim = distinct_codes.where(F.col(table_col) == F.lit(table)).select(
             F.col(id_col).alias(f"_{out_col}_id"), F.col(desc_col).alias(out_col)
         )
-        dim = F.broadcast(dim) if small else dim
         out = out.join(dim, out[fact_col] == dim[f"_{out_col}_id"], "left").drop(f"_{out_col}_id")
     return out
 
 
-def attach_by_row_id(rows: DataFrame, result: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """Put per-row results back on the input rows through a unique id; row count is kept."""
-    return rows.join(result, list(id_cols), "left")
-
-
 def align_series(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Set two keyed series side by side on their keys (outer alignment)."""
     return left.join(right, list(keys), "full")

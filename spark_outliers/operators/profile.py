@@ -65,19 +65,19 @@ def _stat_struct(col: str) -> Column:
 
 
 def describe_numeric(
-    df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = (), exact: bool = True, method: str = "auto"
+    df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = (), exact: bool = True, method: str = "sort"
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column (per group if given).
 
     One row per (group, column_name).  Nulls are ignored; std is null below two values.
-    Exact quartiles come from Spark's in-memory ``percentile`` for small inputs and from the
-    sort-based method of ``operators.quantiles`` for large ones (``method`` forces either);
+    Exact quartiles come from the sort-based method of ``operators.quantiles``, whatever the
+    size of the input; ``method="buffer"`` asks for Spark's in-memory ``percentile`` instead.
     ``exact=False`` uses the Greenwald-Khanna sketch.
     """
-    from spark_outliers.operators.quantiles import choose_method, quantile_table
+    from spark_outliers.operators.quantiles import quantile_table
 
     group_cols = list(group_cols)
-    chosen = "approx" if not exact else choose_method(df, method)
+    chosen = "approx" if not exact else method
     if chosen != "sort":
         aggs = [a for c in cols for a in _stat_aggs(c, chosen == "buffer")]
         wide = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
@@ -99,7 +99,8 @@ def describe_numeric(
     )
     stats = wide.select(*group_cols, F.inline(rows))
     q = quantile_table(df, cols, QUARTILES, group_cols, method="sort")
-    joined = stats.join(q, [*group_cols, "column_name"], "left")
+    key = F.struct(*group_cols, "column_name").alias("_key")
+    joined = stats.withColumn("_key", key).join(q.select(key, "q"), "_key", "left")
     return joined.select(
         *group_cols, "column_name", "count", "mean", "std", "min",
         F.col("q").getItem(0).alias("q25"), F.col("q").getItem(1).alias("q50"), F.col("q").getItem(2).alias("q75"), "max",

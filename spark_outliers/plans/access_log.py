@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from spark_outliers.functions import bytes_to_mb, parse_log_timestamp, strip_page_param, strip_quotes
 from spark_outliers.operators.io import materialize, write_table
-from spark_outliers.operators.joins import broadcast_if_small
 from spark_outliers.operators.outliers import heavy_hitters, rare_values, sigma_outliers
 from spark_outliers.operators.profile import (
     crosstab_counts,
@@ -137,18 +136,10 @@ def size_density_by_ip(cleaned: DataFrame, grid_points: int = 100) -> DataFrame:
     bw = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     stats = stats.withColumn("bw", bw).withColumn("lo", F.col("lo_x") - 2 * F.col("bw")).withColumn("hi", F.col("hi_x") + 2 * F.col("bw"))
     distinct_sizes = base.groupBy("ip", "x").agg(F.count(F.lit(1)).alias("m"))
+    # One row of statistics per address is joined; the grid is laid out afterwards.
     grid = F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("grid_index")
-    points = stats.select("ip", "n", "bw", "lo", "hi", grid)
-    points = points.withColumn("size", F.col("lo") + F.col("grid_index") * (F.col("hi") - F.col("lo")) / F.lit(float(grid_points - 1)))
-    points = points.select("ip", "grid_index", "size", "n", "bw")
-    small_points = broadcast_if_small(points)
-    if small_points is not points:
-        joined = distinct_sizes.join(small_points, "ip")
-    else:
-        # Too many addresses to broadcast: replicate each distinct size once per grid point and
-        # join on (ip, grid_index), which spreads even the busiest address over every point.
-        replicated = distinct_sizes.select("ip", "x", "m", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("grid_index"))
-        joined = replicated.join(points, ["ip", "grid_index"])
+    joined = distinct_sizes.join(stats.select("ip", "n", "bw", "lo", "hi"), "ip").select("*", grid)
+    joined = joined.withColumn("size", F.col("lo") + F.col("grid_index") * (F.col("hi") - F.col("lo")) / F.lit(float(grid_points - 1)))
     u = (F.col("size") - F.col("x")) / F.col("bw")
     phi = F.exp(F.lit(-0.5) * u * u) / F.lit((2 * math.pi) ** 0.5)
     summed = joined.groupBy("ip", "grid_index", "size", "n", "bw").agg(F.sum(F.col("m") * phi).alias("_k"))

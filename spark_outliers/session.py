@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -55,10 +56,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def stable_path(spark: SparkSession, name: str, *parts: str) -> str:
-    """A deterministic path below the checkpoint root, for extracts reused across runs."""
-    root = checkpoint_root(spark)
-    safe = [p.strip("/").replace("/", "_").replace(":", "_") for p in parts if p]
-    return "/".join([root.rstrip("/"), name, *safe])
+    """A path that later applications find again, for extracts reused across runs.
+
+    It lies in the configured shared folder itself: Spark gives every application a checkpoint
+    folder of its own below that.  Each part is percent-encoded, so no two parts share a path.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), name, *(quote(p, safe="") for p in parts if p)])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -69,11 +73,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def local_dir_of(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -103,4 +102,4 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-__all__ = ["ship_package", "build_session", "checkpoint_root", "scratch_path", "stable_path", "path_exists", "local_dir_of"]
+__all__ = ["ship_package", "build_session", "checkpoint_root", "scratch_path", "stable_path", "path_exists"]

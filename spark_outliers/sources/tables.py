@@ -12,48 +12,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables that are fixed small lookups; every other table grows with the data.
-LOOKUP_TABLES = {"cohorts", "type_codes", "nation", "region"}
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files under ``path`` (one file-system metadata call)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
-# Inputs up to this size are spread over the cores after the scan; larger ones are not.
-SPREAD_MAX_BYTES = 256 * 1024 * 1024
-
-
-def spread(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Round-robin a small scan so every core shares the parsing that follows.
-
-    A small Parquet file stored as one row group is read by a single task.  Up to
-    ``SPREAD_MAX_BYTES`` the rows are spread over the cores, a cheap shuffle; larger inputs
-    already arrive in many splits and are returned untouched, so no shuffle of a large
-    table is ever added.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if size_bytes <= SPREAD_MAX_BYTES:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table; known tables get their explicit schema, others the stored one.
-
-    Growing tables are spread over the cores when the scan alone would not use them.
-    """
+    """Read a table; known tables get their explicit schema, others the stored one."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    path = table_path(data_dir, name)
-    df = reader.parquet(path)
-    return df if name in LOOKUP_TABLES else spread(df, input_bytes(spark, path))
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_text_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text log readers, CSV round trips and saved extracts."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -72,3 +73,22 @@ def test_cached_extract_is_not_refreshed(spark, tmp_dir):
     second = cached_extract(spark, path, lambda: spark.range(10).withColumn("v", F.lit("b")))
     assert first.count() == 3 and second.count() == 3
     assert first.schema == second.schema and second.columns == ["id", "v"]
+
+
+def test_saved_extract_outlives_the_application(tmp_dir):
+    """A second application finds the copy, though its source has changed meanwhile."""
+    import subprocess
+    import sys
+
+    code = """
+import sys
+from pyspark.sql import SparkSession
+from spark_outliers.session import stable_path
+from spark_outliers.sources.cached import cached_extract
+spark = SparkSession.builder.master("local[1]").config("spark.checkpoint.dir", sys.argv[1]).config("spark.ui.enabled", "false").getOrCreate()
+paths = [stable_path(spark, "extracts", "t", d) for d in ("/a/b_c", "/a/b/c", "/a/b%2Fc")]
+assert len(set(paths)) == 3
+print("ROWS", cached_extract(spark, paths[0], lambda: spark.range(int(sys.argv[2]))).count())
+"""
+    runs = [subprocess.run([sys.executable, "-c", code, tmp_dir, n], capture_output=True, text=True, cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__)))) for n in ("3", "5")]
+    assert ["ROWS 3" in r.stdout for r in runs] == [True, True], runs[0].stderr[-500:]
