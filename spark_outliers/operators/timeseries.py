@@ -54,33 +54,9 @@ def daily_counts(
 
 
 def _ew_frame(values: np.ndarray, span: float) -> tuple[np.ndarray, np.ndarray]:
-    """EW mean and bias-corrected EW std with weights ``r**(t-i)``, ``r = 1 - 2/(span+1)``.
-
-    One pass with the numerically stable update (no running powers of ``r``, no
-    ``E[x^2] - E[x]^2``)::
-
-        W' = r W + 1,  W2' = r^2 W2 + 1,  d = x - m,  m' = m + d / W',  S' = r S + d^2 r W / W'
-        std = sqrt(S W / (W^2 - W2))
-
-    which equals ``sqrt(V W^2 / (W^2 - W2))`` with ``V = S / W`` the weighted mean squared
-    deviation, pandas' ``ewm(adjust=True).std(bias=False)``.  Std is NaN on the first value.
-    """
-    r = 1.0 - 2.0 / (span + 1.0)
-    n = len(values)
-    mean = np.empty(n)
-    std = np.empty(n)
-    w = w2 = m = s = 0.0
-    for i, x in enumerate(values.tolist()):
-        w_new = r * w + 1.0
-        d = x - m
-        m += d / w_new
-        s = r * s + d * d * r * w / w_new
-        w2 = r * r * w2 + 1.0
-        w = w_new
-        mean[i] = m
-        denom = w * w - w2
-        std[i] = np.nan if denom <= 0.0 else (s * w / denom if s > 0.0 else 0.0) ** 0.5
-    return mean, std
+    """EW mean and bias-corrected EW std of one series; std is NaN on the first value."""
+    ewm = pd.Series(values).ewm(span=span)
+    return ewm.mean().to_numpy(), ewm.std().to_numpy()
 
 
 def bands_from_days(

@@ -36,14 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach; it is read from the
-    session and never overridden.  Only when it is unset (a laptop or a test run) does this
-    set a fresh local folder of its own.
+    session and never overridden.  Where it is unset, a local session (a laptop or a test run)
+    gets a fresh folder of its own; on a cluster that is an error, since executors could not
+    see each other's files.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="spark-outliers-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()

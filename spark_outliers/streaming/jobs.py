@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,7 @@ from spark_outliers.session import ship_package
 from spark_outliers.sources.text_logs import whitespace_log_scan
 
 BATCH_COL = "batch_id"
+MAX_HELD_DAYS = 200_000  # user-day sums a task holds before it sends them on
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -186,6 +188,23 @@ BAND_SCHEMA = T.StructType(
 _BAND_STATE = T.StructType([T.StructField("days", T.ArrayType(T.LongType())), T.StructField("pages", T.ArrayType(T.LongType()))])
 
 
+def _sum_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Page counts per user and day within one task, so that a busy user sends few rows on."""
+
+    def summed(table: pa.Table) -> pa.Table:
+        total = table.group_by(["user_id", "day"]).aggregate([("page", "sum")])
+        return pa.table({"user_id": total["user_id"], "day": total["day"], "page": total["page_sum"]})
+
+    held: list[pa.Table] = []
+    for batch in batches:
+        held.append(summed(pa.Table.from_batches([batch])))
+        if sum(t.num_rows for t in held) > MAX_HELD_DAYS:
+            yield from summed(pa.concat_tables(held)).to_batches()
+            held = []
+    if held:
+        yield from summed(pa.concat_tables(held)).to_batches()
+
+
 def user_bands_stream(
     lines: DataFrame,
     output_path: str,
@@ -198,13 +217,16 @@ def user_bands_stream(
     """Keep every user's EW bands current as lines arrive; late lines revise later days too.
 
     State per user is its daily page counts (one entry per day of its span, bounded by the
-    calendar, not by the data).  A batch's rows of a user arrive in chunks and are folded
-    into that state chunk by chunk; the user's whole band series is then re-emitted.
+    calendar, not by the data).  Each task first sums its lines per user and day; only those
+    sums are shuffled and folded into the state.  The user's whole band series is then
+    re-emitted.
     """
     ship_package(lines.sparkSession)
     parsed = whitespace_log_scan(lines).where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
     events = parsed.select("user_id", F.datediff(F.col("date"), F.lit("1970-01-01")).cast("bigint").alias("day"), F.col("endpoint").isNotNull().cast("bigint").alias("page"))
 
+    events = events.mapInArrow(_sum_days, "user_id long, day long, page long")
+
     def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             days, pages = state.get

@@ -213,3 +213,14 @@ def test_sorted_quantiles_equal_buffered(spark):
             np.testing.assert_allclose(sort[key], q, rtol=1e-12)
     golden = describe_numeric(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double"), ["x"], method="sort").first()
     assert (golden.q25, golden.q50, golden.q75) == (1.75, 2.5, 4.75)
+
+
+def test_cluster_reports_are_written_tables(spark):
+    from spark_outliers.plans.clustering import report_clusters
+
+    labelled = spark.createDataFrame([(1, 2.0, 0), (2, 4.0, 0), (3, 90.0, -1), (4, 50.0, 1)], "id long, x double, labels int")
+    reports = report_clusters(labelled, ["x"], "made-up rows")
+    assert {r["labels"]: r["count"] for r in reports["sizes"].collect()} == {0: 2, -1: 1, 1: 1}
+    assert [(r["id"], r["x"]) for r in reports["noise"].collect()] == [(3, 90.0)]
+    assert sorted((r["count"], r["mean"]) for r in reports["profile"].collect()) == [(1, 90.0), (2, 3.0), (4, 36.5)]
+    assert all(table.inputFiles() for table in reports.values())

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from spark_outliers.plans.page_views import user_activity_bands
@@ -102,3 +103,14 @@ def test_clean_page_views_stream_is_exactly_once(spark, tmp_dir):
     assert len(got) == 3
     assert [r.is_data_science for r in got] == [True, True, False]
     assert got[2].datetime is None and got[2].cohort is None
+
+
+def test_busy_user_is_summed_before_the_shuffle(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"user_id": [7] * 500 + [8], "day": [1] * 400 + [2] * 100 + [1], "page": [1] * 499 + [0, 1]})
+    expected = [(7, 1, 400), (7, 2, 99), (8, 1, 1)]
+    sent = [tuple(r.values()) for b in jobs._sum_days(iter([batch])) for r in b.to_pylist()]
+    assert sorted(sent) == expected
+    monkeypatch.setattr(jobs, "MAX_HELD_DAYS", 4)
+    parts = [tuple(r.values()) for b in jobs._sum_days(iter([batch] * 3)) for r in b.to_pylist()]
+    assert len(parts) == 6 and sum(n for *_, n in parts) == 3 * 500
+    assert list(jobs._sum_days(iter([]))) == []
