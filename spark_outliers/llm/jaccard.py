@@ -80,20 +80,20 @@ def _share(size: Column) -> Column:
     return F.ceil(size * PERCENT / 100)
 
 
-def _candidates(met: DataFrame, part: float = 1.0) -> DataFrame:
+def _candidates(met: DataFrame, depth: float = 0.0, part: float = 1.0) -> DataFrame:
     """Pairs ``a, b`` (``a > b``) that meet under enough roots to be linked, with their ``count``.
 
     ``met`` has a row per shared root with both sets, ``x`` and ``y``: their name ``a``, size
-    ``n`` and the root's place ``at``.  What linked sets must share, and the larger one cannot
-    hold beyond its roots, they share among their roots.  The first quarter of those must be
-    there, at places that leave room for the rest in both sets; later roots are not looked at,
-    which keeps sets apart that have only common n-grams in common.  If ``met`` holds only some
-    of the roots that pairs share, ``part`` of that number is asked for.
+    ``n`` and the root's place ``at``.  The first thing that linked sets share lies at places
+    that leave room for the whole overlap in both sets, so a pair is kept for one root there and
+    roots further on make no rows.  With a ``depth``, that share of the roots that linked sets
+    must have in common is counted, which ranks pairs; if ``met`` holds only some of the roots
+    that pairs share, ``part`` of that number is asked for.
     """
     pairs = met.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).where("x.a <> y.a")
     n, m = F.col("x.n"), F.col("y.n")
     tail, overlap = _share(F.greatest(n, m)), F.ceil((n + m) * PERCENT / (100 + PERCENT))
-    first = F.ceil((overlap - tail + 1) / 4)
+    first = F.greatest(F.lit(1), F.ceil((overlap - tail + 1) * depth))
     room = F.least(n - F.col("x.at"), m - F.col("y.at"))
     close = pairs.where((F.least(n, m) >= tail) & (room > overlap - first))
     counted = close.groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b"), first.alias("first")).count()
@@ -219,7 +219,7 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     orders = [F.struct("at", F.xxhash64("set_id", F.lit(k))) for k in range(LEADERS // 2)] + [F.struct(F.xxhash64("set_id", F.lit(k))) for k in range(LEADERS // 2)]
     leaders = met.groupBy("key").agg(*[F.min_by(member, order).alias(f"l{k}") for k, order in enumerate(orders)])
     leaders = leaders.select("key", F.explode(F.array_distinct(F.array(*[f"l{k}" for k in range(len(orders))]))).alias("y"))
-    near = _candidates(met.select("key", member.alias("x")).join(leaders, "key"), part=0.5)
+    near = _candidates(met.select("key", member.alias("x")).join(leaders, "key"), depth=0.25, part=0.5)
     near = near.select("a", "b", "count").union(near.select("b", "a", "count")).groupBy("a").agg(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False).alias("best"))
     led = work.save(near.select("a", F.explode(F.slice("best", 1, 3)).alias("best")).select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct(), "led")
     links = work.save(_verify(led, ordered_sets(led, "led_sets")), "led_links")
