@@ -50,6 +50,21 @@ def set_id(keys: np.ndarray) -> int:
     return name - (name >> 63 << 64)
 
 
+def sketch(keys: np.ndarray) -> bytes:
+    """One bit for each of some key ranges: whether an odd number of ``keys`` falls there."""
+    bits = 1 << max(8, len(keys).bit_length())
+    counts = np.bincount((keys & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_apart(x: bytes, y: bytes) -> int:
+    """At least so many n-grams are in only one of two sets: each can flip but one bit."""
+    short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[: len(long) // 2] ^ long[len(long) // 2 :]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 class Order:
     """The common order of n-grams: by hash, then the ``common`` ones, most common last."""
 
@@ -128,6 +143,20 @@ def tree_links(sets: list[np.ndarray], query: np.ndarray) -> list[bool]:
     return linked
 
 
+def _not_apart(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` without those whose sketches show that they cannot be linked."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    own = sketches.join(ids, "set_id", "left_semi").dropDuplicates(["set_id"])
+    both = pairs.join(own.toDF("a", "n", "x"), "a").join(own.toDF("b", "m", "y"), "b")
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        apart = np.array([least_apart(x.as_py(), y.as_py()) for x, y in zip(batch.column("x"), batch.column("y"))], np.int64)
+        size = batch.column("n").to_numpy() + batch.column("m").to_numpy()
+        return batch.select(["a", "b"]).filter(pa.array((100 + PERCENT) * apart <= (100 - PERCENT) * size))
+
+    return map_batches(both.select("a", "b", "n", "m", "x", "y"), keep, "a long, b long")
+
+
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` that are linked.  Each ``b`` walks trees of at most about BRANCH sets."""
     sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / BRANCH).alias("trees"))
@@ -175,11 +204,13 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         keys, seen = np.unique(np.concatenate(list(dict(zip(names, sets)).values())), return_counts=True)
         keys, seen = keys[seen > 2].view(np.int64), seen[seen > 2]
         of_sets, of_keys = pa.nulls(len(sets), pa.int64()), pa.nulls(len(keys), pa.int64())
-        columns = [(batch.column("doc_id"), of_keys), (pa.array(names, pa.int64()), of_keys), (pa.array(map(len, sets), pa.int64()), of_keys), (of_sets, pa.array(keys)), (of_sets, pa.array(seen))]
-        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["doc_id", "set_id", "n_shingles", "key", "seen"])
+        sketches = [pa.array([sketch(s) for s in sets], pa.binary()), pa.nulls(len(keys), pa.binary())]
+        columns = [(batch.column("doc_id"), of_keys), (pa.array(names, pa.int64()), of_keys), (pa.array(map(len, sets), pa.int64()), of_keys), (of_sets, pa.array(keys)), (of_sets, pa.array(seen)), sketches]
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["doc_id", "set_id", "n_shingles", "key", "seen", "sketch"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = work.save(map_batches(texts, describe, "doc_id long, set_id long, n_shingles long, key long, seen long"), "described")
+    described = work.save(map_batches(texts, describe, "doc_id long, set_id long, n_shingles long, key long, seen long, sketch binary"), "described")
+    sketches = described.where("n_shingles > 0").select("set_id", "n_shingles", "sketch")
     order = spark.sparkContext.broadcast(Order(_most_common(described.where("key is not null"), work)))
 
     def list_roots(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -221,7 +252,8 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     leaders = leaders.select("key", F.explode(F.array_distinct(F.array(*[f"l{k}" for k in range(len(orders))]))).alias("y"))
     near = _candidates(met.select("key", member.alias("x")).join(leaders, "key"), depth=0.25, part=0.5)
     near = near.select("a", "b", "count").union(near.select("b", "a", "count")).groupBy("a").agg(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False).alias("best"))
-    led = work.save(near.select("a", F.explode(F.slice("best", 1, 3)).alias("best")).select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct(), "led")
+    led = near.select("a", F.explode(F.slice("best", 1, 3)).alias("best")).select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct()
+    led = work.save(_not_apart(led, sketches), "led")
     links = work.save(_verify(led, ordered_sets(led, "led_sets")), "led_links")
     work.drop("led_sets")
 
@@ -230,12 +262,13 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = met.join(groups, met["set_id"] == groups["node"], "left").select("key", member.alias("x"), F.coalesce("comp", "set_id").alias("comp"))
     sizes = placed.groupBy("key", "comp").count().groupBy("key").agg(F.max_by("comp", F.struct("count", "comp")).alias("largest"), F.count("*").alias("groups"))
     placed = work.save(placed.join(sizes.where("groups > 1").select("key", "largest"), "key"), "open")
+    work.drop("met")
 
     # What is left is searched in full: under each root, every set outside the root's largest
     # group meets all sets of other groups.
     minor = placed.where("comp <> largest").select("key", F.col("x").alias("y"), F.col("comp").alias("y_comp"))
     across = placed.join(minor, "key").where("comp <> y_comp and (comp = largest or x.a > y.a)")
-    others = work.save(_candidates(across).select("a", "b"), "others")
+    others = work.save(_not_apart(_candidates(across).select("a", "b"), sketches), "others")
     more = work.save(_verify(others, ordered_sets(others, "sets")), "links")
     work.drop("sets")
     return described.where("key is null").select("doc_id", "set_id", "n_shingles"), connected_components(links.unionByName(more))

@@ -131,6 +131,15 @@ def test_tree_walk_matches_set_arithmetic():
         assert jaccard.tree_links(sets, query) == expected
 
 
+def test_sketches_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    for n, m, shared in [(0, 3, 0), (300, 300, 290), (255, 256, 200), (2000, 1500, 1500), (40, 5000, 7)]:
+        keys = rng.integers(0, 1 << 63, n + m - shared, dtype=np.uint64)
+        x, y = np.sort(keys[:n]), np.sort(keys[n - shared :])
+        assert jaccard.least_apart(jaccard.sketch(x), jaccard.sketch(y)) <= n + m - 2 * shared
+    assert jaccard.least_apart(jaccard.sketch(x), jaccard.sketch(x)) == 0
+
+
 def test_repeats_match_direct_search(spark, rows):
     rows = [(d, t) for d, t, *_ in rows]
     df = spark.createDataFrame(rows, "doc_id long, text string")
