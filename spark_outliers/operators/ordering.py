@@ -27,6 +27,28 @@ def head(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*_order_cols(order)).limit(n)
 
 
+def with_position(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """``df`` with each row's ``position`` (from 0) in ``order``, and the number of rows.
+
+    The rows are range-partitioned and sorted, each row gets ``monotonically_increasing_id``
+    (partition index and position inside the partition) and the numbered table is written to
+    the checkpoint folder, which fixes the numbering once for every later step.  Per-partition
+    row counts (one number per partition) give each partition's offset.  Rows that tie on
+    every order column are interchangeable.
+    """
+    mask = (1 << _PARTITION_SHIFT) - 1
+    numbered = materialize(df.orderBy(*_order_cols(order)).withColumn("_mid", F.monotonically_increasing_id()), "numbered_rows")
+    part = F.shiftright(F.col("_mid"), _PARTITION_SHIFT).alias("_part")
+    counts = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("_n")).orderBy("_part").collect()
+    offsets, total = [], 0
+    for r in counts:
+        offsets.append((int(r["_part"]), total))
+        total += int(r["_n"])
+    offset_df = F.broadcast(df.sparkSession.createDataFrame(offsets, "_part BIGINT, _offset BIGINT"))
+    position = (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(mask))).alias("position")
+    return numbered.select("*", part).join(offset_df, "_part").select(*df.columns, position), total
+
+
 def ordered_split(
     df: DataFrame,
     order: Sequence[str],
@@ -35,36 +57,11 @@ def ordered_split(
 ) -> DataFrame:
     """The first ``round(train_fraction * n)`` rows in ``order`` are ``train``, the rest ``test``.
 
-    ``round`` is Python's: half to even on a double.  The rows are range-partitioned and
-    sorted, each row gets ``monotonically_increasing_id`` (partition index and position inside
-    the partition) and the numbered table is written to the checkpoint folder, which fixes
-    the numbering once for every later step.  Per-
-    partition row counts (one number per partition) give each partition's offset; a row's
-    global position is its offset plus its position.  Rows that tie on every order column are
-    interchangeable.
+    ``round`` is Python's: half to even on a double.
     """
-    spark = df.sparkSession
-    mask = (1 << _PARTITION_SHIFT) - 1
-    numbered = materialize(df.orderBy(*_order_cols(order)).withColumn("_mid", F.monotonically_increasing_id()), "ordered_split")
-    counts = (
-        numbered.groupBy(F.shiftright(F.col("_mid"), _PARTITION_SHIFT).alias("_part"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy("_part")
-        .collect()
-    )
-    total = sum(r["_n"] for r in counts)
-    cut = round(train_fraction * total)
-    offsets, running = [], 0
-    for r in counts:
-        offsets.append((int(r["_part"]), running))
-        running += int(r["_n"])
-    offset_df = F.broadcast(spark.createDataFrame(offsets, "_part BIGINT, _offset BIGINT"))
-    position = F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(mask))
-    with_part = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _PARTITION_SHIFT))
-    out = with_part.join(offset_df, "_part").withColumn(
-        split_col, F.when(position < F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
-    )
-    return out.select(*df.columns, split_col)
+    placed, total = with_position(df, order)
+    first = F.col("position") < F.lit(round(train_fraction * total))
+    return placed.select(*df.columns, F.when(first, F.lit("train")).otherwise(F.lit("test")).alias(split_col))
 
 
 def ordered_concat(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_outliers.operators.ordering import with_position
 from spark_outliers.operators.outliers import iqr_bounds, iqr_outliers, normality_screen, sigma_outliers
 from spark_outliers.operators.profile import describe_numeric
 from spark_outliers.sources.tables import read_table
@@ -45,6 +46,28 @@ def lemonade_sigma_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame
     return out.select(*ROW_ID, "column_name", "value", "z", "beyond_3")
 
 
+def position_bins(df: DataFrame, order: list[str], cols: list[str], x_bins: int = 100, y_bins: int = 20) -> DataFrame:
+    """Each column against row position in ``order``, as counts of a grid's cells.
+
+    Null values keep their position and are not counted; a constant column lies in bin 0.
+    """
+    placed, total = with_position(df, order)
+    x = F.floor(F.lit(x_bins) * F.col("position") / F.lit(float(max(total, 1)))).cast("int").alias("x_bin")
+    long = placed.select(x, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(["x_bin"], cols, "column_name", "v")
+    counts = long.where(F.col("v").isNotNull()).groupBy("column_name", "x_bin", "v").agg(F.count(F.lit(1)).alias("n"))
+    ends = df.agg(*[f(F.col(c).cast("double")).alias(f"{c}_{end}") for c in cols for end, f in (("lo", F.min), ("hi", F.max))])
+    ends = ends.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_lo").alias("lo"), F.col(f"{c}_hi").alias("hi")) for c in cols])))
+    part = F.try_divide(F.lit(float(y_bins)) * (F.col("v") - F.col("lo")), F.col("hi") - F.col("lo"))
+    y = F.least(F.coalesce(F.floor(part), F.lit(0)), F.lit(y_bins - 1)).cast("int").alias("y_bin")
+    return counts.join(ends, "column_name").groupBy("column_name", "x_bin", y).agg(F.sum("n").cast("bigint").alias("count"))
+
+
+def lemonade_position_bins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measure against the stand days in date order, to show drifts and outlying days."""
+    days = lemonade(spark, data_dir).withColumn("_day", F.try_to_date("Date", "M/d/yy"))
+    return position_bins(days, ["_day", "stand_id", "Date"], MEASURES)
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over a view named ``lemonade``, stating what each job returns.
 
@@ -53,6 +76,21 @@ def _per_measure(template: str, joiner: str = "\nUNION ALL\n") -> str:
     return joiner.join(template.format(c=c) for c in MEASURES)
 
 
+LEMONADE_POSITION_BINS_SQL = f"""
+WITH p AS (
+  SELECT *, row_number() OVER (ORDER BY try_strptime(Date, '%m/%d/%y') NULLS FIRST, stand_id NULLS FIRST, Date NULLS FIRST) - 1 AS position,
+         count(*) OVER () AS total
+  FROM lemonade
+),
+v AS ({_per_measure(
+    "SELECT '{c}' AS column_name, position, total, CAST({c} AS DOUBLE) AS v, CAST(min({c}) OVER () AS DOUBLE) AS lo, "
+    "CAST(max({c}) OVER () AS DOUBLE) AS hi FROM p")})
+SELECT column_name, CAST(floor(100 * position / total) AS INT) AS x_bin,
+       CASE WHEN hi = lo THEN 0 ELSE CAST(least(floor(20 * (v - lo) / (hi - lo)), 19) AS INT) END AS y_bin, count(*) AS count
+FROM v WHERE v IS NOT NULL GROUP BY ALL
+"""
+
+
 _DESCRIBE = (
     "SELECT {group}'{{c}}' AS column_name, count({{c}}) AS count, avg({{c}}) AS mean, stddev_samp({{c}}) AS std, "
     "CAST(min({{c}}) AS DOUBLE) AS min, quantile_cont({{c}}, 0.25) AS q25, quantile_cont({{c}}, 0.5) AS q50, "

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_outliers.functions import combine_date_time, contains_any, date_parts, weekday_name
-from spark_outliers.operators.io import write_table
-from spark_outliers.operators.joins import left_enrich
+from spark_outliers.functions import combine_date_time, contains_any, date_parts, parse_date, weekday_name
+from spark_outliers.operators.io import materialize, write_table
+from spark_outliers.operators.joins import align_series, left_enrich
 from spark_outliers.operators.ordering import ordered_concat, ordered_split
 from spark_outliers.operators.profile import (
     describe_categorical,
@@ -22,7 +22,7 @@ from spark_outliers.operators.profile import (
     table_profile,
     value_counts,
 )
-from spark_outliers.operators.timeseries import band_anomalies, band_series, ew_bollinger_bands
+from spark_outliers.operators.timeseries import band_anomalies, band_series, daily_counts, ew_bollinger_bands
 from spark_outliers.session import scratch_path, stable_path
 from spark_outliers.sources.cached import cached_extract
 from spark_outliers.sources.tables import read_table, read_text_lines
@@ -125,38 +125,95 @@ def split_timeline(split: DataFrame) -> DataFrame:
     return base.groupBy("split", F.to_date("datetime").alias("date"), "ip").agg(F.count(F.lit(1)).cast("bigint").alias("views"))
 
 
-def hour_box_stats(clean: DataFrame) -> DataFrame:
-    """Box-plot statistics of the access hour per (weekday, cohort) for data-science views.
+def hour_boxes(views: DataFrame, group: str) -> DataFrame:
+    """Box-plot statistics of the access hour per (weekday, ``group``).
 
-    Rows are first reduced to an hour histogram per group (at most 24 rows a group); the
-    quartiles are weighted percentiles over that histogram, and the whiskers and outlier
-    counts a second pass over it.
+    Rows are first reduced to an hour histogram per group (at most 24 rows a group), which is
+    written once; the quartiles are weighted percentiles over that histogram, and the
+    whiskers and outlier counts a second pass over it.
     """
-    base = clean.where(F.col("is_data_science") & F.col("hour").isNotNull())
-    hist = base.groupBy("weekday", "cohort", "hour").agg(F.count(F.lit(1)).alias("n")).persist()
+    keys = ["weekday", group]
+    base = views.where(F.col("hour").isNotNull())
+    hist = materialize(base.groupBy(*keys, "hour").agg(F.count(F.lit(1)).alias("n")), "hour_histogram")
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = hist.groupBy("weekday", "cohort").agg(
+    quart = hist.groupBy(*keys).agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.percentile(F.col("hour").cast("double"), probs, F.col("n")).alias("q")
     )
     quart = quart.select(
-        "weekday", "cohort", "n_rows",
+        *keys, "n_rows",
         F.col("q").getItem(0).alias("q1"), F.col("q").getItem(1).alias("median"), F.col("q").getItem(2).alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     fences = quart.withColumn("_lo", F.col("q1") - F.lit(1.5) * iqr).withColumn("_hi", F.col("q3") + F.lit(1.5) * iqr)
-    joined = hist.join(fences, ["weekday", "cohort"], "inner")
-    stats = joined.groupBy("weekday", "cohort", "n_rows", "q1", "median", "q3").agg(
+    joined = hist.join(fences, keys, "inner")
+    stats = joined.groupBy(*keys, "n_rows", "q1", "median", "q3").agg(
         F.min(F.when(F.col("hour") >= F.col("_lo"), F.col("hour"))).cast("int").alias("whisker_low"),
         F.max(F.when(F.col("hour") <= F.col("_hi"), F.col("hour"))).cast("int").alias("whisker_high"),
     )
-    outliers = joined.join(stats.select("weekday", "cohort", "whisker_low", "whisker_high"), ["weekday", "cohort"])
-    out_counts = outliers.groupBy("weekday", "cohort").agg(
+    outliers = joined.join(stats.select(*keys, "whisker_low", "whisker_high"), keys)
+    out_counts = outliers.groupBy(*keys).agg(
         F.sum(F.when((F.col("hour") < F.col("whisker_low")) | (F.col("hour") > F.col("whisker_high")), F.col("n")).otherwise(0))
         .cast("bigint")
         .alias("outliers")
     )
-    return stats.join(out_counts, ["weekday", "cohort"]).select(
-        "weekday", "cohort", F.col("n_rows").alias("n"), "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
+    return stats.join(out_counts, keys).select(
+        *keys, F.col("n_rows").alias("n"), "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
+    )
+
+
+def hour_box_stats(clean: DataFrame) -> DataFrame:
+    """Box-plot statistics of the access hour per (weekday, cohort) for data-science views."""
+    return hour_boxes(clean.where(F.col("is_data_science")), "cohort")
+
+
+def box_stats_by_program(clean: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Box-plot statistics of the access hour per (weekday, programme).
+
+    Cohort names repeat across programmes, so the programme comes from the cohort's id.
+    Views without a programme are left out.
+    """
+    programs = cohorts.select("id", "program_id").where(F.col("program_id").isNotNull())
+    return hour_boxes(clean.join(programs, "id"), "program_id")
+
+
+def access_after_course(page_views: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Users who read the curriculum after their cohort's last day, per user and cohort.
+
+    Views are first counted per user, cohort and day, so a busy user costs one row a day.
+    """
+    dated = page_views.select("user_id", "cohort_id", computed_once(combine_date_time("date", "time"), "datetime"))
+    dated = dated.where(F.col("datetime").isNotNull()).select("user_id", "cohort_id", F.to_date("datetime").alias("day"))
+    days = dated.groupBy("user_id", "cohort_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    ends = cohorts.select(F.col("id").alias("cohort_id"), "end_date")
+    late = F.col("day") > F.col("end_date")
+    return (
+        days.join(ends, "cohort_id")
+        .groupBy("user_id", "cohort_id", "end_date")
+        .agg(
+            F.sum("n").cast("bigint").alias("views"),
+            F.sum(F.when(late, F.col("n"))).cast("bigint").alias("late_views"),
+            F.count_if(late).cast("bigint").alias("late_days"),
+            F.max(F.when(late, F.col("day"))).alias("last_view"),
+        )
+        .where(F.col("late_views") > 0)
+    )
+
+
+def reconcile_page_logs(page_views: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """Daily views per user in the database log and in the text dump, side by side.
+
+    A day that only one source holds has a null count for the other one.
+    """
+    keys = ["user_id", "date"]
+    log = page_views.select("user_id", parse_date(F.col("date")).alias("date"))
+    sides = align_series(
+        daily_counts(log, ["user_id"], "date", None, "log_views", fill_gaps=False),
+        daily_counts(parsed_lines.select(*keys), ["user_id"], "date", None, "dump_views", fill_gaps=False),
+        keys,
+    )
+    none = F.lit(0).cast("bigint")
+    return sides.select(
+        *keys, "log_views", "dump_views", (F.coalesce("log_views", none) - F.coalesce("dump_views", none)).alias("difference")
     )
 
 
@@ -226,6 +283,18 @@ def hour_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hour_box_stats(clean_page_views_frame(spark, data_dir))
 
 
+def box_stats_by_program_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return box_stats_by_program(clean_page_views_frame(spark, data_dir), read_table(spark, data_dir, "cohorts"))
+
+
+def access_after_course_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access_after_course(*load_page_views(spark, data_dir))
+
+
+def reconcile_page_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile_page_logs(read_table(spark, data_dir, "page_views"), parsed_curriculum_lines(spark, data_dir))
+
+
 def distinct_ips_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_ips_per_user(read_table(spark, data_dir, "page_views"))
 
@@ -411,6 +480,21 @@ SPLIT_TIMELINE_SQL = f"""
 SELECT split, CAST(datetime AS DATE) AS date, ip, count(*) AS views FROM ({DATA_SCIENCE_TRAIN_TEST_SPLIT_SQL})
 WHERE ip IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL
 """
+ACCESS_AFTER_COURSE_SQL = _with_clean(
+    """SELECT v.user_id, v.cohort_id, c.end_date, count(*) AS views,
+  count_if(CAST(v.datetime AS DATE) > c.end_date) AS late_views,
+  count(DISTINCT CAST(v.datetime AS DATE)) FILTER (CAST(v.datetime AS DATE) > c.end_date) AS late_days,
+  max(CAST(v.datetime AS DATE)) FILTER (CAST(v.datetime AS DATE) > c.end_date) AS last_view
+FROM clean v JOIN cohorts c ON v.cohort_id = c.id WHERE v.datetime IS NOT NULL
+GROUP BY v.user_id, v.cohort_id, c.end_date HAVING late_views > 0"""
+)
+RECONCILE_PAGE_LOGS_SQL = f"""
+WITH parsed AS ({WHITESPACE_LOG_SCAN_SQL}),
+days AS (SELECT user_id, CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date AS DATE) END AS day FROM page_views),
+a AS (SELECT user_id, day AS date, count(*) AS log_views FROM days WHERE user_id IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+b AS (SELECT user_id, date, count(*) AS dump_views FROM parsed WHERE user_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+SELECT *, coalesce(log_views, 0) - coalesce(dump_views, 0) AS difference FROM a FULL JOIN b USING (user_id, date)
+"""
 HOUR_BOX_STATS_SQL = _with_clean(
     """, b AS (SELECT * FROM clean WHERE is_data_science AND hour IS NOT NULL),
 q AS (SELECT weekday, cohort, count(*) AS n, quantile_cont(hour, 0.25) AS q1, quantile_cont(hour, 0.5) AS median,
@@ -421,3 +505,14 @@ w AS (SELECT q.*, (SELECT min(hour) FROM b WHERE b.weekday = q.weekday AND b.coh
 SELECT w.*, (SELECT count(*) FROM b WHERE b.weekday = w.weekday AND b.cohort = w.cohort AND (hour < whisker_low OR hour > whisker_high)) AS outliers
 FROM w"""
 )
+BOX_STATS_BY_PROGRAM_SQL = _with_clean(
+    """, b AS (SELECT v.weekday, c.program_id, v.hour FROM clean v JOIN cohorts c ON v.cohort_id = c.id
+            WHERE c.program_id IS NOT NULL AND v.hour IS NOT NULL),
+q AS (SELECT weekday, program_id, count(*) AS n, quantile_cont(hour, 0.25) AS q1, quantile_cont(hour, 0.5) AS median,
+             quantile_cont(hour, 0.75) AS q3 FROM b GROUP BY weekday, program_id),
+w AS (SELECT q.*, min(b.hour) FILTER (b.hour >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(b.hour) FILTER (b.hour <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM q JOIN b USING (weekday, program_id) GROUP BY ALL)
+SELECT w.*, count_if(b.hour < whisker_low OR b.hour > whisker_high) AS outliers
+FROM w JOIN b USING (weekday, program_id) GROUP BY ALL"""
+)
