@@ -23,7 +23,7 @@ from spark_outliers.session import ship_package
 # Phrases that always count, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Label, keyword, and the license's name as a pattern over words.
+# Label, a keyword that every text of the pattern holds, and the license's name as a pattern over words.
 LICENSES = [
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: v(?:ersion)? ?3)?"),
     ("apache-1.1", "apache", r"apache (?:software )?license (?:version )?1 1"),
@@ -33,18 +33,20 @@ LICENSES = [
     ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3 clause) bsd license"),
     ("bsl-1.0", "boost", r"boost software license(?: version)?(?: 1 0)?"),
     ("cc-by-4.0", "attribution", r"creative commons attribution 4 0(?: international)?(?: license)?"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution non ?commercial(?: license)?"),
-    ("cc-by-nd", "noderivatives", r"creative commons attribution no ?deriv(?:ative)?s(?: license)?"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution share ?alike(?: license)?"),
+    ("cc-by-nc", "attribution", r"creative commons attribution non ?commercial(?: license)?"),
+    ("cc-by-nd", "attribution", r"creative commons attribution no ?deriv(?:ative)?s(?: license)?"),
+    ("cc-by-sa", "attribution", r"creative commons attribution share ?alike(?: license)?"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cddl-1.0", "cddl", r"common development and distribution license|cddl(?: 1 0)?"),
+    ("cddl-1.0", "cddl", r"cddl(?: 1 0)?"),
+    ("cddl-1.0", "distribution", r"common development and distribution license"),
     ("epl-2.0", "eclipse", r"eclipse public license(?: v)?(?: 2 0)?"),
-    ("eupl-1.2", "eupl", r"european union public licen[cs]e|eupl(?: 1 2)?"),
+    ("eupl-1.2", "eupl", r"eupl(?: 1 2)?"),
+    ("eupl-1.2", "european", r"european union public licen[cs]e"),
     ("gfdl", "documentation", r"gnu free documentation license"),
     ("gpl-2.0", "gnu", r"gnu general public license (?:as published by the free software foundation )?(?:either )?v(?:ersion)? ?2"),
     ("gpl-3.0", "gnu", r"gnu general public license (?:as published by the free software foundation )?(?:either )?v(?:ersion)? ?3"),
     ("isc", "isc", r"isc license"),
-    ("lgpl", "lesser", r"gnu (?:lesser|library) general public license(?: v(?:ersion)? ?[23](?: 1)?)?"),
+    ("lgpl", "gnu", r"gnu (?:lesser|library) general public license(?: v(?:ersion)? ?[23](?: 1)?)?"),
     ("mpl-2.0", "mozilla", r"mozilla public license(?: v(?:ersion)?)?(?: 2 0)?"),
     ("ms-pl", "microsoft", r"microsoft public license"),
     ("odbl", "database", r"open (?:data commons open )?database license"),

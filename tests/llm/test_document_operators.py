@@ -198,6 +198,26 @@ def test_license_phrases_and_rules():
     assert sum(map(len, licenses.RULES.values())) > 200
 
 
+@pytest.mark.parametrize(
+    "name, label",
+    [
+        ("Creative Commons Attribution-Share Alike", "cc-by-sa"),
+        ("Creative Commons Attribution-ShareAlike", "cc-by-sa"),
+        ("Creative Commons Attribution-NoDerivs", "cc-by-nd"),
+        ("Creative Commons Attribution-No Derivatives", "cc-by-nd"),
+        ("Creative Commons Attribution-Non-Commercial", "cc-by-nc"),
+        ("GNU Library General Public License", "lgpl"),
+        ("GNU Lesser General Public License", "lgpl"),
+        ("Common Development and Distribution License", "cddl-1.0"),
+        ("CDDL 1.0", "cddl-1.0"),
+        ("European Union Public Licence", "eupl-1.2"),
+        ("EUPL 1.2", "eupl-1.2"),
+    ],
+)
+def test_every_spelling_of_a_license_is_found(name, label):
+    assert {f["label"] for f in licenses.detect(f"Some text under {name}.")["found"]} == {label}
+
+
 def test_license_suppression_matches_pairwise_containment():
     rng = np.random.default_rng(1)
     rule = licenses.Rule(0, "x", None, 1.0)
