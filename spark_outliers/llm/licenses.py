@@ -2,6 +2,7 @@
 
 A rule is a regular expression over the document's words (lower-cased, joined by single
 spaces) that needs one keyword.  Keywords present in the document select the rules that run.
+SPDX tags are read as expressions of known ids.
 Where detections overlap, the one of the more specific rule stays and those inside it go.
 """
 
@@ -9,7 +10,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -17,80 +19,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_outliers.llm.license_signatures import NAMES, SENTENCES, SPDX_IDS
 from spark_outliers.llm.words import NOT_ALPHANUMERIC, read
 from spark_outliers.session import ship_package
 
 # Phrases that always count, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Label, a keyword that every text of the pattern holds, and the license's name as a pattern over words.
-LICENSES = [
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: v(?:ersion)? ?3)?"),
-    ("apache-1.1", "apache", r"apache (?:software )?license (?:version )?1 1"),
-    ("apache-2.0", "apache", r"apache (?:software )?license (?:version )?2 0"),
-    ("artistic-2.0", "artistic", r"artistic license(?: 2 0)?"),
-    ("bsd-2-clause", "bsd", r"(?:simplified|2 clause) bsd license"),
-    ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3 clause) bsd license"),
-    ("bsl-1.0", "boost", r"boost software license(?: version)?(?: 1 0)?"),
-    ("cc-by-4.0", "attribution", r"creative commons attribution 4 0(?: international)?(?: license)?"),
-    ("cc-by-nc", "attribution", r"creative commons attribution non ?commercial(?: license)?"),
-    ("cc-by-nd", "attribution", r"creative commons attribution no ?deriv(?:ative)?s(?: license)?"),
-    ("cc-by-sa", "attribution", r"creative commons attribution share ?alike(?: license)?"),
-    ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cddl-1.0", "cddl", r"cddl(?: 1 0)?"),
-    ("cddl-1.0", "distribution", r"common development and distribution license"),
-    ("epl-2.0", "eclipse", r"eclipse public license(?: v)?(?: 2 0)?"),
-    ("eupl-1.2", "eupl", r"eupl(?: 1 2)?"),
-    ("eupl-1.2", "european", r"european union public licen[cs]e"),
-    ("gfdl", "documentation", r"gnu free documentation license"),
-    ("gpl-2.0", "gnu", r"gnu general public license (?:as published by the free software foundation )?(?:either )?v(?:ersion)? ?2"),
-    ("gpl-3.0", "gnu", r"gnu general public license (?:as published by the free software foundation )?(?:either )?v(?:ersion)? ?3"),
-    ("isc", "isc", r"isc license"),
-    ("lgpl", "gnu", r"gnu (?:lesser|library) general public license(?: v(?:ersion)? ?[23](?: 1)?)?"),
-    ("mpl-2.0", "mozilla", r"mozilla public license(?: v(?:ersion)?)?(?: 2 0)?"),
-    ("ms-pl", "microsoft", r"microsoft public license"),
-    ("odbl", "database", r"open (?:data commons open )?database license"),
-    ("ofl-1.1", "font", r"sil open font license(?: version)?(?: 1 1)?"),
-    ("postgresql", "postgresql", r"postgresql license"),
-    ("psf-2.0", "python", r"python software foundation license(?: version)?(?: 2)?"),
-    ("public-domain", "domain", r"(?:dedicated to|released into|placed in) the public domain"),
-    ("unlicense", "unlicense", r"the unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl"),
-    ("zlib", "zlib", r"zlib(?: libpng)? license"),
-]
-# How a text refers to a license, how sure that is, with more specific wording first.
+# How a text refers to a license by name, and how sure that is, with more specific wording first.
 WORDINGS = [
-    (r"spdx license identifier {}", 1.0),
-    (r"(?:is |are )?licensed under (?:the )?(?:terms of )?(?:the )?{}", 0.95),
-    (r"(?:is |are )?(?:released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?{}", 0.95),
-    (r"subject to (?:the )?(?:terms of )?(?:the )?{}", 0.9),
-    (r"permission is granted to copy distribute and or modify this [^ ]+ under (?:the )?(?:terms of )?(?:the )?{}", 0.95),
-    (r"(?:see|read) (?:the )?(?:full )?(?:text of )?(?:the )?{}", 0.7),
-    (r"copyright (?:[^ ]+ ){{1,8}}{}", 0.7),
-    (r"{}", 0.6),
+    (r"(?:is |are )?licensed under (?:the )?(?:terms of )?(?:the )?", 0.95),
+    (r"(?:is |are )?(?:released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?", 0.95),
+    (r"subject to (?:the )?(?:terms of )?(?:the )?", 0.9),
+    (r"permission is granted to copy distribute and or modify this [^ ]+ under (?:the )?(?:terms of )?(?:the )?", 0.95),
+    (r"(?:see|read) (?:the )?(?:full )?(?:text of )?(?:the )?", 0.7),
+    (r"copyright (?:[^ ]+ ){1,8}", 0.7),
+    (r"", 0.6),
 ]
+BEFORE = [(re.compile(rf"(?<= ){wording}\Z".encode()), sure) for wording, sure in WORDINGS]
+REACH = 200  # bytes before a name in which its wording is looked for
+# Words too common to select rules by, unless a pattern has no other.
+FREQUENT = {"license", "public", "general", "software", "source", "open", "version", "free", "permission", "copyright", "distribute", "distribution"}
 
 
 @dataclass(frozen=True)
 class Rule:
     priority: int
     label: str
-    pattern: re.Pattern
+    pattern: re.Pattern | None
     sure: float
+    named: bool = False  # the words before it tell how sure it is
+
+
+def keyword(pattern: str) -> str:
+    """The rarest-looking word that every text of ``pattern`` holds."""
+    # A "#" takes the place of what a text may lack; words that touch it may be longer there.
+    plain = pattern.replace("*", "# ").replace("%", "#")
+    while "(" in plain:
+        plain = re.sub(r"\(\?:( ?)([^()]*?)( ?)\)\??", lambda m: "#" if "|" in m[2] else f"{m[1]}#{m[3]}", plain)
+    plain = re.sub(r"[^ ]+ \?[^ ]*", "#", plain)
+    return max((w for w in plain.split() if re.fullmatch("[a-z0-9]+", w)), key=lambda w: (w not in FREQUENT, len(w)))
 
 
 def make_rules() -> dict[bytes, list[Rule]]:
-    """One rule per license and wording, and some without a name, by keyword."""
-    found = [(label, keyword, wording.format(f"(?:{name})"), sure, rank) for rank, (wording, sure) in enumerate(WORDINGS) for label, keyword, name in LICENSES]
-    found += [("proprietary", "reserved", "all rights reserved", 0.6, len(WORDINGS)), ("mit", "restriction", "to deal in the software without restriction", 0.95, 0), ("bsd", "redistributions", "redistributions of source code must retain the above copyright notice", 0.95, 0)]
+    """One rule for each name and sentence, by keyword."""
     rules: dict[bytes, list[Rule]] = {}
-    for label, keyword, pattern, sure, priority in found:
-        rules.setdefault(keyword.encode(), []).append(Rule(priority, label, re.compile(rf"(?<= )(?:{pattern})(?= )".encode()), sure))
+    for table, named in ((SENTENCES, False), (NAMES, True)):
+        for line in table.strip().splitlines():
+            label, pattern = line.split(": ", 1)
+            words = pattern.replace("*", "(?:[^ ]+ ){1,12}").replace("%", "(?:version |v ?)?")
+            weak = named or pattern == "all rights reserved"
+            rule = Rule(len(WORDINGS) if weak else 0, label, re.compile(f" {words}(?= )".encode()), 0.6 if weak else 0.95, named)
+            rules.setdefault(keyword(pattern).encode(), []).append(rule)
     return rules
 
 
 RULES = make_rules()
 _SEPARATE = bytes(32 if b in NOT_ALPHANUMERIC else b + 32 * (65 <= b <= 90) for b in range(256))
+SPDX = {name.lower().encode().translate(_SEPARATE): Rule(0, name.lower(), None, 1.0) for name in SPDX_IDS}
+_ID = b"(?:%s)(?: only| or later)?(?= )" % b"|".join(sorted(SPDX, key=len, reverse=True))
+_OTHER_ID = rb"licenseref (?:[^ ]+ ){0,6}?[^ ]+(?= )"
+_TERM = rb"(?:%s|%s)(?: with (?:[^ ]+ ){1,6}?(?:note|exception(?: [0-9]+)*)(?= ))?" % (_ID, _OTHER_ID)
+_EXPRESSION = re.compile(rb" spdx license identifier %s(?: (?:and|or) %s)*" % (_TERM, _TERM))
+_IN_EXPRESSION = re.compile(rb"(?: spdx license identifier| and| or) (?:licenseref [^ ]+|(%s)(?: only| or later)?)(?= )" % b"|".join(sorted(SPDX, key=len, reverse=True)))
 _KIND = pa.struct([("n_words", pa.int64()), ("phrases", pa.list_(pa.struct([("at", pa.int64()), ("label", pa.string())]))), ("found", pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("end", pa.int64()), ("sure", pa.float64())])))])
 
 
@@ -108,6 +99,26 @@ def suppress(hits: list[tuple[int, int, int, Rule]]) -> list[tuple[int, int, int
     return sorted(kept, key=lambda h: h[1:3])
 
 
+def matches(joined: bytes, words: set[bytes]) -> Iterator[tuple[int, int, int, Rule]]:
+    """``(priority, start, end, rule)`` of all signatures in ``joined``, which holds ``words``."""
+    for key in RULES.keys() & words:
+        for rule in RULES[key]:
+            for m in rule.pattern.finditer(joined):
+                start, priority = m.start() + 1, rule.priority
+                if rule.named:
+                    before = joined[max(0, start - REACH) : start]
+                    priority, found, sure = next((k, w, sure) for k, (wording, sure) in enumerate(BEFORE) if (w := wording.search(before)))
+                    start -= len(found[0])
+                    yield priority + 1, start, m.end(), replace(rule, sure=sure)
+                else:
+                    yield priority, start, m.end(), rule
+    if b"spdx" in words:
+        for tag in _EXPRESSION.finditer(joined):
+            for m in _IN_EXPRESSION.finditer(joined, tag.start(), tag.end() + 1):
+                if m[1]:
+                    yield 0, m.start() + 1 if m.start() == tag.start() else m.start(1), m.end(), SPDX[m[1]]
+
+
 def detect(text: str | None) -> dict:
     """``n_words``, the places of ``phrases``, and the detections ``found``, in word positions."""
     words = (text or "").encode().translate(_SEPARATE).split()
@@ -118,7 +129,7 @@ def detect(text: str | None) -> dict:
         while at >= 0:
             places.append((at, label))
             at = joined.find(b" %s " % phrase.encode(), at + 1)
-    hits = suppress([(r.priority, m.start(), m.end(), r) for k in RULES.keys() & set(words) for r in RULES[k] for m in r.pattern.finditer(joined)])
+    hits = suppress(list(matches(joined, set(words))))
     if not places and not hits:
         return {"n_words": len(words), "phrases": [], "found": []}
     blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)

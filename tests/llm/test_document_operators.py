@@ -218,6 +218,36 @@ def test_every_spelling_of_a_license_is_found(name, label):
     assert {f["label"] for f in licenses.detect(f"Some text under {name}.")["found"]} == {label}
 
 
+@pytest.mark.parametrize(
+    "tag, labels",
+    [
+        ("MIT", ["mit"]),
+        ("Apache-2.0", ["apache-2.0"]),
+        ("GPL-3.0-only", ["gpl-3.0"]),
+        ("BSD-3-Clause", ["bsd-3-clause"]),
+        ("MPL-2.0", ["mpl-2.0"]),
+        ("ISC", ["isc"]),
+        ("GPL-2.0-or-later", ["gpl-2.0"]),
+        ("(GPL-2.0-only WITH Linux-syscall-note) OR MIT", ["gpl-2.0", "mit"]),
+        ("LicenseRef-Own OR Apache-2.0", ["apache-2.0"]),
+    ],
+)
+def test_spdx_tags(tag, labels):
+    found = licenses.detect(f"// SPDX-License-Identifier: {tag}\nint x;")["found"]
+    assert [(f["label"], f["sure"]) for f in found] == [(label, 1.0) for label in labels]
+
+
+def test_license_texts_are_known_by_their_sentences():
+    texts = {
+        "mit": "to deal in the Software without restriction, including",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
+        "zlib": "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.",
+        "mpl-2.0": "If a copy of the MPL was not distributed with this file, You can obtain one at",
+    }
+    assert {label: {f["label"] for f in licenses.detect(text)["found"]} for label, text in texts.items()} == {label: {label} for label in texts}
+
+
 def test_license_suppression_matches_pairwise_containment():
     rng = np.random.default_rng(1)
     rule = licenses.Rule(0, "x", None, 1.0)
