@@ -1,8 +1,8 @@
 """Find and mask personal data by weighing several weak labelers.
 
 Strict patterns give spans that always count.  Looser patterns give candidates, on which
-labelers vote: the pattern's own check, a gazetteer, cue words before the span, and what
-stands right beside it.  Expectation-maximisation over the votes of all documents estimates
+labelers vote: the pattern's own check and shape, a gazetteer, cue words before the span, and
+what stands right beside it.  Expectation-maximisation over the votes of all documents estimates
 how reliable each labeler is; the resulting probabilities train a logistic classifier that
 decides on each candidate.  Votes are counted in Spark by their combination, so the fitting
 sees all documents in a table whose size does not depend on them.
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_outliers.llm.person_names import GIVEN_NAMES, SURNAMES
 from spark_outliers.llm.words import read
 from spark_outliers.session import ship_package
 
@@ -45,7 +46,7 @@ NEEDED = {"email": ("(at)", "(at]", "[at)", "[at]"), "person": ("Mr. ", "Mrs. ",
 GAZETTEER = {
     "email": {"com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk"},
     "iban": {"AT", "BE", "CH", "DE", "ES", "FR", "GB", "IE", "IT", "LU", "NL", "PL", "PT", "SE"},
-    "person": {"Anna", "David", "Emma", "James", "John", "Laura", "Maria", "Mary", "Michael", "Paul", "Peter", "Robert", "Sarah", "Thomas"},
+    "person": GIVEN_NAMES | SURNAMES,
 }
 CUES = {
     "email": re.compile(r"(?i)\b(?:e-?mail|mail|contact|write)\b"),
@@ -55,7 +56,14 @@ CUES = {
     "social_id": re.compile(r"(?i)\b(?:ssn|social|security|insurance)\b"),
 }
 OTHER_NUMBERS = re.compile(r"(?i)\b(?:order|invoice|isbn|issn|version|part|serial|page|model|ref)\b")
-LABELERS = ["check", "gazetteer", "cue", "beside"]
+# Titles also stand before offices, brands and figures of speech.
+NOT_NAMES = {"Ambassador", "Bean", "Chair", "Chairman", "Chairwoman", "Chancellor", "Clean", "Justice", "Martens", "Mayor", "Minister", "Pepper", "President", "Right", "Secretary", "Speaker", "Who"}
+# Possible numbers: area and exchange codes start with 2 to 9 and do not end in 11, and no part
+# of a social id is all zeros.
+POSSIBLE = {"phone": re.compile(r"[2-9](?!11|9)[0-9]{2}[2-9](?!11)[0-9]{6}"), "social_id": re.compile(r"(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)[0-9]{4}")}
+# Labelers, and how reliable each is before it is compared with the others.  A possible shape says
+# little, since many other numbers have it.
+LABELERS = {"check": 0.95, "shape": 0.65, "gazetteer": 0.8, "cue": 0.9, "beside": 0.9}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -95,8 +103,10 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _known(kind: str, found: str) -> int:
-    parts = {"email": found.rpartition(".")[2].lower(), "iban": found[:2], "person": found.split()[1] if kind == "person" else ""}
-    return 0 if kind not in GAZETTEER else 1 if parts[kind] in GAZETTEER[kind] else 0 if kind == "person" else -1
+    if kind == "person":
+        return int(not GAZETTEER[kind].isdisjoint(found.split()[1:]))
+    parts = {"email": re.split("[^A-Za-z0-9]", found)[-1].lower(), "iban": found[:2]}
+    return 0 if kind not in GAZETTEER else 1 if parts[kind] in GAZETTEER[kind] else -1
 
 
 def _iban_holds(found: str) -> bool:
@@ -104,6 +114,16 @@ def _iban_holds(found: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _check(kind: str, found: str) -> tuple[int, int]:
+    """Votes on the span itself: what its check proves or rules out, and whether its shape fits."""
+    if kind == "iban":
+        return (1 if _iban_holds(found) else -1), 0
+    if kind == "email":
+        return 0, 0
+    fits = found.split()[1] not in NOT_NAMES if kind == "person" else POSSIBLE[kind].fullmatch(_OTHERS.sub("", found))
+    return (0, 1) if fits else (-1, 0)
+
+
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int, str]]:
     """Spans of the looser patterns that touch none of ``taken``, with the labelers' votes.
 
@@ -119,35 +139,42 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
             if len(used) and np.any((used[:, 0] < b) & (a < used[:, 1])):
                 continue
             before = text[max(0, a - 40) : a]
-            check = (1 if _iban_holds(m[0]) else -1) if kind == "iban" else 0
             cue = 1 if CUES[kind].search(before) else -1 if OTHER_NUMBERS.search(before) else 0
             beside = -1 if text[b : b + 1] in tuple("/=_%") or text[a - 1 : a] in tuple("/=_%$#") and a else 0
-            out.append((kind, a, b, "".join("-0+"[v + 1] for v in (check, _known(kind, m[0]), cue, beside))))
+            out.append((kind, a, b, "".join("-0+"[v + 1] for v in (*_check(kind, m[0]), _known(kind, m[0]), cue, beside))))
     return out
 
 
-def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 50, start: float | np.ndarray = 0.8, balance: float | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each row of ``votes`` (-1, 0, 1), and each labeler's reliability.
 
-    Labelers are taken as independent given the truth, and better than chance.
+    Labelers are taken as independent given the truth, and better than chance.  ``start`` is
+    how reliable they are thought to be at first; it stays for those that only ever vote one
+    way, which cannot be told from how common the truth is.  ``balance`` is that share of true
+    rows, learned if not given.
     """
-    right, prior = np.full(votes.shape[1], 0.8), 0.5
+    both_ways = (votes > 0).any(0) & (votes < 0).any(0)
+    right, prior = np.full(votes.shape[1], start), balance or 0.5
     for _ in range(rounds):
         odds = np.log(prior / (1 - prior)) + votes @ np.log(right / (1 - right))
         truth = 1 / (1 + np.exp(-odds))
-        prior = np.clip((counts @ truth + 1) / (counts.sum() + 2), 0.05, 0.95)
+        if balance is None:
+            prior = np.clip((counts @ truth + 1) / (counts.sum() + 2), 0.05, 0.95)
         agrees = np.where(votes > 0, truth[:, None], np.where(votes < 0, 1 - truth[:, None], 0))
-        right = np.clip((counts @ agrees + 8) / (counts @ (votes != 0) + 10), 0.6, 0.98)
+        right = np.where(both_ways, np.clip((counts @ agrees + 10 * np.asarray(start)) / (counts @ (votes != 0) + 10), 0.6, 0.98), start)
     return truth, right
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Weights of a ridge logistic regression on probabilities ``y``, by Newton's method."""
-    w = np.zeros(x.shape[1])
+def fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Weights of a logistic regression on probabilities ``y``, by Newton's method.
+
+    A ridge draws them to ``start``, which decides where there is little data.
+    """
+    w = start.copy()
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-x @ w))
         curve = (x * (counts * p * (1 - p))[:, None]).T @ x + np.eye(x.shape[1])
-        w += np.linalg.solve(curve, x.T @ (counts * (y - p)) - w)
+        w += np.linalg.solve(curve, x.T @ (counts * (y - p)) - (w - start))
     return w
 
 
@@ -167,12 +194,16 @@ def train(docs: DataFrame) -> set[tuple[str, str]]:
         return set()
     seen = [tuple(s.split()) for s in counted["seen"]]
     votes = np.array([["-0+".index(c) - 1 for c in v] for _, v in seen])
-    counts = counted["count"].to_numpy(float)
-    truth, _ = estimate(votes, counts)
+    return accept(seen, votes, counted["count"].to_numpy(float))
+
+
+def accept(seen: list[tuple[str, str]], votes: np.ndarray, counts: np.ndarray) -> set[tuple[str, str]]:
+    """Those of ``seen`` that the classifier takes for personal data, trained on all of them."""
+    truth, right = estimate(votes, counts, start=np.array(list(LABELERS.values())), balance=0.5)
+    odds = np.log(right / (1 - right))
     x = np.hstack([np.ones((len(seen), 1)), votes > 0, votes < 0, [[k == kind for kind in KINDS] for k, _ in seen]]).astype(float)
-    chance = 1 / (1 + np.exp(-x @ fit_logistic(x, truth, counts)))
-    # A candidate needs at least one labeler in favour, however common its kind is.
-    return {s for s, p, v in zip(seen, chance, votes) if p > 0.5 and v.max() > 0}
+    chance = 1 / (1 + np.exp(-x @ fit_logistic(x, truth, counts, np.concatenate([[0], odds, -odds, np.zeros(len(KINDS))]))))
+    return {s for s, p in zip(seen, chance) if p > 0.5}
 
 
 def all_spans(text: str, accepted: set[tuple[str, str]]) -> list[tuple[str, int, int]]:

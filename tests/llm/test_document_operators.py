@@ -302,6 +302,18 @@ def test_personal_data_is_masked(spark, docs, odd_docs, no_docs):
     assert pii.mask_personal_data(no_docs).count() == 0
 
 
+def test_personal_data_without_cue_words(spark):
+    # Invented numbers and names.
+    personal = {"reach us: 212-555-0188 or": "phone", "it says 123-45-6789 here": "social_id", "Then Dr. Smith came": "person", "Then Mrs. Oyelaran came": "person"}
+    others = ["order no. 212-555-0188 shipped", "serial 123-45-6789 here", "it was 111-555-0188 or", "it says 000-45-6789 here", "Thank you, Mr. Speaker"]
+    for repeats in (1, 50):
+        df = spark.createDataFrame(list(enumerate([*personal, *others] * repeats)), "doc_id long, text string")
+        masked = by_id(pii.mask_personal_data(df))
+        for k, (text, kind) in enumerate(personal.items()):
+            assert f"[{kind}]" in masked[k]["text"], text
+        assert [masked[k + len(personal)]["text"] for k in range(len(others))] == others
+
+
 def test_votes_give_reliabilities():
     rng = np.random.default_rng(5)
     truth = rng.random(20_000) < 0.4
