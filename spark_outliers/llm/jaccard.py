@@ -90,6 +90,11 @@ def roots(ordered: np.ndarray) -> np.ndarray:
     return ordered[: n - -(-PERCENT * n // 100) + 1] if n else ordered
 
 
+def text_id(text: Column) -> Column:
+    """A number that equal texts share."""
+    return F.xxhash64(text)
+
+
 def _share(size: Column) -> Column:
     """The smallest overlap that a set of this size needs with any other."""
     return F.ceil(size * PERCENT / 100)
@@ -191,7 +196,7 @@ def _most_common(counted: DataFrame, work: Workspace) -> np.ndarray:
 
 
 def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(documents, groups)``: each document's ``n_shingles`` and ``set_id``, and each linked
+    """``(documents, groups)``: each row's ``doc_id, text_id, n_shingles, set_id``, and each linked
     set's group as ``node, comp``.  Sets without a row in ``groups`` are linked with no other.
     """
     spark = docs.sparkSession
@@ -205,11 +210,12 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         keys, seen = keys[seen > 2].view(np.int64), seen[seen > 2]
         of_sets, of_keys = pa.nulls(len(sets), pa.int64()), pa.nulls(len(keys), pa.int64())
         sketches = [pa.array([sketch(s) for s in sets], pa.binary()), pa.nulls(len(keys), pa.binary())]
-        columns = [(batch.column("doc_id"), of_keys), (pa.array(names, pa.int64()), of_keys), (pa.array(map(len, sets), pa.int64()), of_keys), (of_sets, pa.array(keys)), (of_sets, pa.array(seen)), sketches]
-        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["doc_id", "set_id", "n_shingles", "key", "seen", "sketch"])
+        columns = [(batch.column("doc_id"), of_keys), (batch.column("text_id"), of_keys), (pa.array(names, pa.int64()), of_keys), (pa.array(map(len, sets), pa.int64()), of_keys), (of_sets, pa.array(keys)), (of_sets, pa.array(seen)), sketches]
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["doc_id", "text_id", "set_id", "n_shingles", "key", "seen", "sketch"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = work.save(map_batches(texts, describe, "doc_id long, set_id long, n_shingles long, key long, seen long, sketch binary"), "described")
+    named = texts.select("doc_id", "text", text_id(F.col("text")).alias("text_id"))
+    described = work.save(map_batches(named, describe, "doc_id long, text_id long, set_id long, n_shingles long, key long, seen long, sketch binary"), "described")
     sketches = described.where("n_shingles > 0").select("set_id", "n_shingles", "sketch")
     order = spark.sparkContext.broadcast(Order(_most_common(described.where("key is not null"), work)))
 
@@ -271,7 +277,7 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     others = work.save(_not_apart(_candidates(across).select("a", "b"), sketches), "others")
     more = work.save(_verify(others, ordered_sets(others, "sets")), "links")
     work.drop("sets")
-    return described.where("key is null").select("doc_id", "set_id", "n_shingles"), connected_components(links.unionByName(more))
+    return described.where("key is null").select("doc_id", "text_id", "set_id", "n_shingles"), connected_components(links.unionByName(more))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -288,9 +294,28 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest doc_id."""
-    extra = similar_documents(docs).where("doc_id > component_id").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
+    """``docs`` with one row of each group of near copies, the one with the smallest doc_id.
+
+    Rows without an id come last, and equal ids go by text.  Rows without words are copies of
+    nothing, so all of them stay.
+    """
+    documents, groups = link_sets(docs)
+    grouped = documents.where("n_shingles > 0").join(groups, documents["set_id"] == groups["node"], "left")
+    alike = grouped.groupBy(F.coalesce("comp", "set_id").alias("comp"), "doc_id", "text_id").count()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")
+    work = Workspace(docs.sparkSession, "copies")
+    alike = work.save(alike, "alike")
+    firsts = alike.groupBy(F.col("comp").alias("_comp")).agg(F.min(place).alias("first"))
+    marked = alike.join(firsts, alike["comp"] == firsts["_comp"]).withColumn("kept", place == F.col("first"))
+    # Rows that go, and rows that stay once though there are several with their id and text.
+    extra = work.save(marked.where("not kept or count > 1").select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "kept"), "extra")
+    same = docs["doc_id"].cast("long").eqNullSafe(extra["_doc"]) & (text_id(docs["text"]) == extra["_text"])
+    single = docs.join(extra, same, "left_anti")
+    if extra.where("kept").isEmpty():
+        return single
+    row = F.struct(*[docs[c] for c in docs.columns])
+    several = docs.join(extra.where("kept"), same).groupBy("_doc", "_text").agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+    return single.unionByName(several.select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

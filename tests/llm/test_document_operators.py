@@ -121,6 +121,21 @@ def test_similar_documents_of_odd_rows(odd_docs, no_docs):
     assert jaccard.drop_near_copies(odd_docs).columns == odd_docs.columns
 
 
+def test_one_row_of_each_group_stays(spark):
+    base = [f"w{k}" for k in range(60)]
+    text, near, other, third = " ".join(base), " ".join([*base[:-1], "end"]), "quite another text of its own words", "and a third one that nobody copied"
+    rows = [
+        (1, text, "a"), (1, text, "a"), (1, text, "b"),  # repeated rows
+        (5, near, "a"), (5, other, "a"),  # one id for a copy and for a text of its own
+        (None, near, "a"), (None, third, "a"), (None, third, "a"),  # no ids
+        (7, None, "a"), (8, "", "a"),
+    ]
+    kept = jaccard.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted([(1, text), (5, other), (None, third), (7, None), (8, "")], key=str)
+    same_id = spark.createDataFrame([(3, near, "a"), (3, text, "a"), (4, text, "a")], "doc_id long, text string, source string")
+    assert [r["doc_id"] for r in jaccard.drop_near_copies(same_id).collect()] == [3]
+
+
 def test_tree_walk_matches_set_arithmetic():
     rng = np.random.default_rng(3)
     for _ in range(40):
