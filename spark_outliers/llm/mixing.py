@@ -51,17 +51,19 @@ def mix_sizes(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats:
     """Decide how often the mix takes each document of ``sizes`` (``doc_id, source, size``).
 
     Adds ``source_size, target`` (words of the document's source) and ``copies``.  A source
-    without words gives no copies.  Repeated rows are sampled as separate documents.  The
+    without words gives no copies.  Repeated rows are sampled as separate documents; a column
+    ``_row`` that tells them apart is kept.  The
     layout is a range partition by source, size and id, so a source holding most documents
     is spread over many tasks; only one total per task and source is summed across tasks.
     """
     work = Workspace(sizes.sparkSession, "mixing")
-    sizes = work.save(sizes.select("doc_id", "source", "size"), "sizes")
+    row = [c for c in sizes.columns if c == "_row"]
+    sizes = work.save(sizes.select("doc_id", "source", "size", *row), "sizes")
     targets = work.save(source_targets(sizes, weights, max_repeats), "targets").withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") * 2**_BITS)).otherwise(0).cast("long")
     rated = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("_rate", rate)
-    dealt = rated.repartitionByRange("source", "size", "doc_id").withColumn("_part", F.spark_partition_id())
-    upto = Window.partitionBy("_part", "source").orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    dealt = rated.repartitionByRange("source", "size", "doc_id", *row).withColumn("_part", F.spark_partition_id())
+    upto = Window.partitionBy("_part", "source").orderBy("size", "doc_id", *row).rowsBetween(Window.unboundedPreceding, 0)
     summed = work.save(dealt.withColumn("_upto", F.sum("_rate").over(upto)), "summed")
 
     before = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -71,17 +73,17 @@ def mix_sizes(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats:
     end = F.col("_start") + F.col("_upto") + offset
     copies = F.shiftright(end, _BITS) - F.shiftright(end - F.col("_rate"), _BITS)
     placed = summed.join(starts, (F.col("_part") == F.col("_p")) & F.col("source").eqNullSafe(F.col("_s")))
-    return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), *row)
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as the mix takes it, columns kept."""
-    taken = mix_sizes(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), weights, max_repeats, seed)
-    # Rows that share an id also share the copies given to that id, one after another.
-    taken = taken.where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_from")).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
-    same = docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_from"])
-    repeats = F.explode(F.sequence(F.lit(1), F.ceil(taken["_copies"] / taken["_rows"]).cast("int")))
-    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], repeats.alias("_copy")).drop("_copy")
+    # Ids can be missing or shared, so each row is written once with a number of its own.
+    numbered = Workspace(docs.sparkSession, "mixed").save(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    sizes = numbered.select("doc_id", "source", word_count(F.col("text")).alias("size"), "_row")
+    taken = mix_sizes(sizes, weights, max_repeats, seed).where("copies > 0").select(F.col("_row").alias("_taken"), "copies")
+    repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return numbered.join(taken, numbered["_row"] == taken["_taken"]).select(*[numbered[c] for c in docs.columns], repeats.alias("_copy")).drop("_copy")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

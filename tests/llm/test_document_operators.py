@@ -63,6 +63,13 @@ def test_mixed_documents_keep_their_columns(docs, odd_docs, no_docs):
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_rows_without_ids_share_their_copies(spark):
+    rows = [(None, "two words", "a")] * 1000 + [(k, "two words", "b") for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = Counter(r["source"] for r in mixing.mix_documents(docs, weights=(1, 10), max_repeats=10).collect())
+    assert abs(mixed["a"] - 100) <= 1 and abs(mixed["b"] - 1000) <= 1
+
+
 @pytest.mark.parametrize("block_windows", [500_000, 7])
 def test_benchmark_passages(spark, docs, rows, block_windows):
     texts = {r[0]: r[1] for r in rows}
