@@ -31,6 +31,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs across these
 WORDS = Splitter(b" \t" + BREAKS, fold_case=True)
 CHUNK = 1 << 22  # bytes of text worked on at once
 PART = 1 << 25  # bytes of text whose n-grams make one hash partition
+SLICES = 64  # of each language's phrases, ranked apart before they are ranked together
 
 _BREAK = np.zeros(256, np.int64)
 _BREAK[list(BREAKS)] = 1
@@ -197,8 +198,11 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, absorbe
     longer = inside.groupBy("lang", F.expr(_part("words", "k", "m")).alias("phrase")).agg(F.max("a").alias("longer"))
     kept = scored.join(longer, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {absorbed} * a")
 
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # A language can hold most phrases, so the best of each slice are found first.
+    ranked = kept.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(SLICES)))
+    for keys in (["lang", "slice"], ["lang"]):
+        best = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     words = counts.where("size = 0").select("lang", F.col("f").alias("n"))
     return ranked.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
