@@ -8,10 +8,11 @@ band fold then runs per key in a grouped Pandas function, which is linear in tha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,3 +172,46 @@ def band_series(bands: DataFrame, keys: Sequence[str], day_col: str = "date", va
     wide = bands.select(*keys, day_col, *[F.col(c).cast("double").alias(c) for c in series])
     long = wide.unpivot([*keys, day_col], series, "series", "value")
     return long.where(F.col("value").isNotNull())
+
+
+def sparse_bands(counts: DataFrame, keys: Sequence[str], step: str, value: str, span: float, weight: float) -> DataFrame:
+    """EW bands of each key's series over whole-numbered steps, at the steps that have a row.
+
+    The series runs from a key's first step to its last, and steps without a row count 0, as in
+    ``ew_bollinger_bands``.  They are not laid out: a run of zeros of any length is merged into
+    the weighted mean and spread by formula, so an idle key costs nothing.  ``counts`` has one
+    row per key and step.  Adds ``midband``, ``ub``, ``lb`` and ``pct_b``.
+    """
+    keys = list(keys)
+    ship_package(counts.sparkSession)
+    rate = 1 - 2 / (span + 1)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, at = None, 0
+        total = squares = mean = spread = 0.0  # sums of weights and of their squares, mean, weighted squared deviations
+        for batch in batches:
+            out: list[tuple[float | None, ...]] = []
+            for *key, now, x in zip(*(batch.column(c).to_pylist() for c in [*keys, step, value])):
+                if key != last:
+                    last, total, squares, mean, spread = key, 0.0, 0.0, 0.0, 0.0
+                else:
+                    fade = rate ** (now - at)
+                    # Weights of the empty steps since then, one step back from now.
+                    idle, idle_squares = (rate - fade) / (1 - rate), (rate**2 - fade**2) / (1 - rate**2)
+                    total, squares, spread = total * fade, squares * fade**2, spread * fade
+                    if idle > 0:
+                        spread += total * idle / (total + idle) * mean**2
+                        mean *= total / (total + idle)
+                        total, squares = total + idle, squares + idle_squares
+                spread += total / (total + 1) * (x - mean) ** 2
+                mean += (x - mean) / (total + 1)
+                total, squares, at = total + 1, squares + 1, now
+                free = total**2 - squares
+                std = (spread * total / free) ** 0.5 if free > 1e-12 else None
+                width = None if std is None else weight * std
+                out.append((mean, *((None, None, None) if width is None else (mean + width, mean - width, None if std < ZERO_WIDTH else (x - mean + width) / (2 * width)))))
+            columns = [pa.array(c, pa.float64()) for c in zip(*out)] if out else [pa.array([], pa.float64())] * 4
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "midband", "ub", "lb", "pct_b"])
+
+    schema = T.StructType([*counts.schema.fields, *(T.StructField(c, T.DoubleType()) for c in ("midband", "ub", "lb", "pct_b"))])
+    return counts.repartition(*keys).sortWithinPartitions(*keys, step).mapInArrow(fold, schema)

@@ -22,6 +22,7 @@ from spark_outliers.operators.profile import (
     top_values,
     value_counts,
 )
+from spark_outliers.operators.timeseries import sparse_bands
 from spark_outliers.session import scratch_path, ship_package
 from spark_outliers.sources.tables import read_text_lines
 from spark_outliers.sources.text_logs import access_log_scan, access_log_tokens, parse_access_log_tokens
@@ -176,3 +177,35 @@ def large_response_outliers(cleaned: DataFrame, k: float = 2.0) -> DataFrame:
     cols = ["ip", "timestamp", "request_method", "status", "size"]
     out = sigma_outliers(keyed.withColumn("_size", F.col("size")), ["_size"], cols, k=k)
     return out.select(*cols, "z", "beyond_3")
+
+
+def hourly_ip_bands(cleaned: DataFrame, span: float = 24, weight: float = 2) -> DataFrame:
+    """Requests per address and UTC hour, with exponentially weighted bands; bursts lie above them.
+
+    Hours without requests count 0 in the bands and have no row.
+    """
+    timed = cleaned.where(F.col("ip").isNotNull() & F.col("timestamp").isNotNull())
+    counts = timed.groupBy("ip", F.expr("unix_seconds(timestamp) div 3600").alias("step")).agg(F.count("*").alias("requests"))
+    bands = sparse_bands(counts, ["ip"], "step", "requests", span, weight)
+    hour = F.timestamp_seconds(F.col("step") * 3600).alias("hour")
+    return bands.select("ip", hour, "requests", "midband", "ub", "lb", "pct_b", F.coalesce(F.col("pct_b") > 1, F.lit(False)).alias("is_burst"))
+
+
+def suspicious_clients(cleaned: DataFrame) -> DataFrame:
+    """One row for each address with a finding: burst hours, outlying sizes or rare statuses.
+
+    ``cleaned`` is read once for each kind of finding, so it should be a written table.
+    """
+    rows = {
+        "requests": cleaned,
+        "burst_hours": hourly_ip_bands(cleaned).where("is_burst"),
+        "odd_sizes": large_response_outliers(cleaned),
+        "rare_statuses": rare_status_given_ip(cleaned).where("is_rare"),
+    }
+    counted = None
+    for name, found in rows.items():
+        own = found.where(F.col("ip").isNotNull()).groupBy("ip").agg(*[F.count("*" if c == name else F.lit(None)).alias(c) for c in rows])
+        counted = own if counted is None else counted.unionByName(own)
+    kinds = sum((F.col(c) > 0).cast("int") for c in list(rows)[1:])
+    summed = counted.groupBy("ip").agg(*[F.sum(c).alias(c) for c in rows])
+    return summed.withColumn("kinds", kinds).where("kinds > 0")
