@@ -287,8 +287,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     equal sets are linked; those without words (or with null text) only with themselves.
     """
     documents, groups = link_sets(docs)
+    work = Workspace(docs.sparkSession, "groups")
     grouped = documents.join(groups, documents["set_id"] == groups["node"], "left").select("doc_id", "n_shingles", F.coalesce("comp", "set_id").alias("comp"))
-    firsts = grouped.where("n_shingles > 0").groupBy(F.col("comp").alias("_comp")).agg(F.min("doc_id").alias("first"))
+    # Written tables on both sides let Spark split the rows of a large group over tasks.
+    grouped = work.save(grouped, "grouped")
+    firsts = work.save(grouped.where("n_shingles > 0").groupBy(F.col("comp").alias("_comp")).agg(F.min("doc_id").alias("first")), "firsts")
     joined = grouped.join(firsts, (F.col("comp") == F.col("_comp")) & (F.col("n_shingles") > 0), "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
@@ -297,7 +300,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near copies, the one with the smallest doc_id.
 
     Rows without an id come last, and equal ids go by text.  Rows without words are copies of
-    nothing, so all of them stay.
+    nothing, so all of them stay.  Any column names are fine.
     """
     documents, groups = link_sets(docs)
     grouped = documents.where("n_shingles > 0").join(groups, documents["set_id"] == groups["node"], "left")
@@ -305,17 +308,25 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")
     work = Workspace(docs.sparkSession, "copies")
     alike = work.save(alike, "alike")
-    firsts = alike.groupBy(F.col("comp").alias("_comp")).agg(F.min(place).alias("first"))
-    marked = alike.join(firsts, alike["comp"] == firsts["_comp"]).withColumn("kept", place == F.col("first"))
+    firsts = work.save(alike.groupBy("comp").agg(F.min(place).alias("first")), "firsts")
+    marked = alike.join(firsts, "comp").withColumn("kept", place == F.col("first"))
     # Rows that go, and rows that stay once though there are several with their id and text.
-    extra = work.save(marked.where("not kept or count > 1").select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "kept"), "extra")
-    same = docs["doc_id"].cast("long").eqNullSafe(extra["_doc"]) & (text_id(docs["text"]) == extra["_text"])
-    single = docs.join(extra, same, "left_anti")
+    extra = work.save(marked.where("not kept or count > 1").select(F.xxhash64("doc_id", "text_id").alias("key"), "doc_id", "text_id", "kept"), "extra")
+
+    # Most rows are of neither kind.  A key filter lets them pass, so that their texts stay put.
+    listed = KeyFilter(extra.select("key"))
+    suspect = F.arrow_udf(lambda keys: pa.array(listed(keys.to_numpy(zero_copy_only=False).view(np.uint64))), "boolean")
+    doc_id, text = docs["doc_id"].cast("long"), text_id(docs["text"])
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), doc_id.alias("doc_id"), text.alias("text_id"), suspect(F.xxhash64(doc_id, text)).alias("suspect"))
+    passed = rows.where("not suspect").select("row.*")
+    rows = rows.where("suspect")
+    same = rows["doc_id"].eqNullSafe(extra["doc_id"]) & (rows["text_id"] == extra["text_id"])
+    passed = passed.unionByName(rows.join(extra, same, "left_anti").select("row.*"))
     if extra.where("kept").isEmpty():
-        return single
-    row = F.struct(*[docs[c] for c in docs.columns])
-    several = docs.join(extra.where("kept"), same).groupBy("_doc", "_text").agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
-    return single.unionByName(several.select("row.*"))
+        return passed
+    several = rows.join(extra.where("kept").select("doc_id", "text_id"), same, "left_semi")
+    several = several.groupBy("doc_id", "text_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return passed.unionByName(several.select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

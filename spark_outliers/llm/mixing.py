@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,13 +78,23 @@ def mix_sizes(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats:
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """The mixed documents: each row of ``docs`` as often as the mix takes it, columns kept."""
-    # Ids can be missing or shared, so each row is written once with a number of its own.
-    numbered = Workspace(docs.sparkSession, "mixed").save(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    sizes = numbered.select("doc_id", "source", word_count(F.col("text")).alias("size"), "_row")
-    taken = mix_sizes(sizes, weights, max_repeats, seed).where("copies > 0").select(F.col("_row").alias("_taken"), "copies")
+    """The mixed documents: each row of ``docs`` as often as the mix takes it, columns kept.
+
+    Ids can be missing or shared, so a row is known by its place in the files it is stored in.
+    Documents that are not read straight from files are written first.  Any column names are fine.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        docs.select(place["row_index"])
+    except AnalysisException:
+        docs = Workspace(docs.sparkSession, "mixed").save(docs, "documents")
+        place = docs.metadataColumn("_metadata")
+    row = F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at"))
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row.alias("_row"))
+    taken = mix_sizes(sizes, weights, max_repeats, seed).where("copies > 0").select("_row", "copies")
+    whole = docs.select(row.alias("_row"), F.struct(*[docs[c] for c in docs.columns]).alias("_document"))
     repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return numbered.join(taken, numbered["_row"] == taken["_taken"]).select(*[numbered[c] for c in docs.columns], repeats.alias("_copy")).drop("_copy")
+    return whole.join(taken, "_row").select("_document", repeats.alias("_copy")).select("_document.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

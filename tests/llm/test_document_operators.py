@@ -63,6 +63,16 @@ def test_mixed_documents_keep_their_columns(docs, odd_docs, no_docs):
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_columns_may_have_any_name(spark, tmp_path):
+    names = ["copies", "_row", "_metadata", "_document", "_copy", "row", "suspect", "comp", "key", "_doc", "kept", "count"]
+    rows = [(k, f"only text number {k} of these", "a", *[f"{c}{k}" for c in names]) for k in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    docs.write.parquet(f"{tmp_path}/docs")
+    for given in (docs, spark.read.parquet(f"{tmp_path}/docs")):
+        assert sorted(map(tuple, mixing.mix_documents(given).collect())) == rows
+        assert sorted(map(tuple, jaccard.drop_near_copies(given).collect())) == rows
+
+
 def test_rows_without_ids_share_their_copies(spark):
     rows = [(None, "two words", "a")] * 1000 + [(k, "two words", "b") for k in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
