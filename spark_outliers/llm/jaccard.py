@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_outliers.llm.filters import KeyFilter
@@ -29,7 +29,8 @@ from spark_outliers.session import ship_package
 WORDS = Splitter(BLANKS, fold_case=True)
 SHINGLE = 5
 PERCENT = 75
-MAX_COMMON = 100_000  # n-grams ordered by how common they are; the order alone depends on it
+RANGES = 1 << 20  # key ranges whose n-grams are counted together; the order alone depends on it
+PARTS = 256  # of these counts, summed apart
 BRANCH = 256  # sets in one tree
 LEADERS = 8  # sets under a root that all others there are compared with first
 
@@ -66,22 +67,20 @@ def least_apart(x: bytes, y: bytes) -> int:
 
 
 class Order:
-    """The common order of n-grams: by hash, then the ``common`` ones, most common last."""
+    """The common order of n-grams: by about how many sets hold them, the rarest first, then by hash.
 
-    def __init__(self, common: np.ndarray):
-        place = np.argsort(common)
-        self.keys, self.rank = common[place], place.astype(np.uint64)
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[common & np.uint64((1 << 20) - 1)] = True
+    ``counts`` holds the sets counted under each of some key ranges, all n-grams of a range
+    together.  Most ranges hold rare n-grams only and are near the mean; what is held far more
+    often stands out, and goes last.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        steps = 4 * np.log2(np.maximum(counts / max(counts.mean(), 1e-9), 1))
+        self.level = np.minimum(steps, 63).astype(np.uint8)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        own = np.flatnonzero(self.maybe[keys & np.uint64((1 << 20) - 1)])
-        if not len(own):
-            return keys
-        place = np.minimum(np.searchsorted(self.keys, keys[own]), len(self.keys) - 1)
-        keys = keys.copy()
-        keys[own] = np.where(self.keys[place] == keys[own], self.rank[place] + np.uint64(1 << 63), keys[own])
-        return np.sort(keys)
+        level = self.level[keys & np.uint64(RANGES - 1)].astype(np.uint64)
+        return np.sort(level << np.uint64(58) | keys >> np.uint64(5))
 
 
 def roots(ordered: np.ndarray) -> np.ndarray:
@@ -180,19 +179,22 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return members.unionByName(queries).groupBy("b", "tree").applyInArrow(walk, "src long, dst long")
 
 
-def _most_common(counted: DataFrame, work: Workspace) -> np.ndarray:
-    """N-grams by how often they are seen, at most ``MAX_COMMON``, rarest first."""
-    seen = work.save(counted.groupBy("key").agg(F.sum("seen").alias("seen")), "seen")
-    levels = seen.groupBy(F.floor(F.log2("seen")).alias("level")).count().orderBy(F.desc("level")).collect()
-    total, least = 0, 64
-    for row in levels:
-        total += row["count"]
-        if total > MAX_COMMON:
-            break
-        least = row["level"]
-    common = seen.where(F.col("seen") >= float(2**least)).toArrow().sort_by([("seen", "ascending"), ("key", "ascending")])
-    work.drop("seen")
-    return common["key"].to_numpy().view(np.uint64)
+def _range_counts(counted: DataFrame) -> np.ndarray:
+    """The sum of all tasks' ``counts``, which come in ``part``s."""
+    size = RANGES // PARTS
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                sums[part] = sums.get(part, np.zeros(size, np.int64)) + np.frombuffer(counts, np.uint16)
+        yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()), "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
+
+    sums = counted.select("part", "counts").repartition("part").mapInArrow(add, "part int, counts binary").toArrow()
+    out = np.zeros((PARTS, size), np.int64)
+    for part, counts in zip(sums["part"].to_pylist(), sums["counts"].to_pylist()):
+        out[part] = np.frombuffer(counts, np.int64)
+    return out.ravel()
 
 
 def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -203,21 +205,27 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ship_package(spark)
     work = Workspace(spark, "jaccard")
 
-    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = list(ngram_sets(batch.column("text")))
-        names = [set_id(s) for s in sets]
-        keys, seen = np.unique(np.concatenate(list(dict(zip(names, sets)).values())), return_counts=True)
-        keys, seen = keys[seen > 2].view(np.int64), seen[seen > 2]
-        of_sets, of_keys = pa.nulls(len(sets), pa.int64()), pa.nulls(len(keys), pa.int64())
-        sketches = [pa.array([sketch(s) for s in sets], pa.binary()), pa.nulls(len(keys), pa.binary())]
-        columns = [(batch.column("doc_id"), of_keys), (batch.column("text_id"), of_keys), (pa.array(names, pa.int64()), of_keys), (pa.array(map(len, sets), pa.int64()), of_keys), (of_sets, pa.array(keys)), (of_sets, pa.array(seen)), sketches]
-        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["doc_id", "text_id", "set_id", "n_shingles", "key", "seen", "sketch"])
-
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RANGES, np.int64)
+        for batch in batches:
+            sets = list(ngram_sets(batch.column("text")))
+            names = [set_id(s) for s in sets]
+            if sets:
+                keys = np.concatenate(list(dict(zip(names, sets)).values()))
+                counts += np.bincount((keys & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
+            columns = [batch.column("doc_id"), batch.column("text_id"), pa.array(names, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array([sketch(s) for s in sets], pa.binary()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, columns_of)
+        parts = np.minimum(counts, 65535).astype(np.uint16).reshape(PARTS, -1)
+        held = np.flatnonzero(parts.any(axis=1))
+        columns = [*(pa.nulls(len(held), kind) for kind in (*[pa.int64()] * 4, pa.binary())), pa.array(held, pa.int32()), pa.array([parts[k].tobytes() for k in held], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, columns_of)
+
+    columns_of = ["doc_id", "text_id", "set_id", "n_shingles", "sketch", "part", "counts"]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = texts.select("doc_id", "text", text_id(F.col("text")).alias("text_id"))
-    described = work.save(map_batches(named, describe, "doc_id long, text_id long, set_id long, n_shingles long, key long, seen long, sketch binary"), "described")
+    described = work.save(named.mapInArrow(describe, "doc_id long, text_id long, set_id long, n_shingles long, sketch binary, part int, counts binary"), "described")
     sketches = described.where("n_shingles > 0").select("set_id", "n_shingles", "sketch")
-    order = spark.sparkContext.broadcast(Order(_most_common(described.where("key is not null"), work)))
+    order = spark.sparkContext.broadcast(Order(_range_counts(described.where("part is not null"))))
 
     def list_roots(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = {set_id(s): s for s in ngram_sets(batch.column("text"))}
@@ -257,8 +265,9 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     leaders = met.groupBy("key").agg(*[F.min_by(member, order).alias(f"l{k}") for k, order in enumerate(orders)])
     leaders = leaders.select("key", F.explode(F.array_distinct(F.array(*[f"l{k}" for k in range(len(orders))]))).alias("y"))
     near = _candidates(met.select("key", member.alias("x")).join(leaders, "key"), depth=0.25, part=0.5)
-    near = near.select("a", "b", "count").union(near.select("b", "a", "count")).groupBy("a").agg(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False).alias("best"))
-    led = near.select("a", F.explode(F.slice("best", 1, 3)).alias("best")).select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct()
+    best = Window.partitionBy("a").orderBy(F.desc("count"), F.desc("b"))
+    near = near.select("a", "b", "count").union(near.select("b", "a", "count")).withColumn("place", F.row_number().over(best)).where("place <= 3")
+    led = near.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     led = work.save(_not_apart(led, sketches), "led")
     links = work.save(_verify(led, ordered_sets(led, "led_sets")), "led_links")
     work.drop("led_sets")
@@ -277,7 +286,7 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     others = work.save(_not_apart(_candidates(across).select("a", "b"), sketches), "others")
     more = work.save(_verify(others, ordered_sets(others, "sets")), "links")
     work.drop("sets")
-    return described.where("key is null").select("doc_id", "text_id", "set_id", "n_shingles"), connected_components(links.unionByName(more))
+    return described.where("part is null").select("doc_id", "text_id", "set_id", "n_shingles"), connected_components(links.unionByName(more))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

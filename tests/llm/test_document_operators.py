@@ -132,6 +132,16 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert {r["doc_id"] for r in jaccard.drop_near_copies(docs).collect()} == set(group.values())
 
 
+def test_widely_held_ngrams_come_last():
+    keys = np.random.default_rng(1).integers(0, 2**63, 5000, np.uint64)
+    counts = np.bincount((keys & np.uint64(jaccard.RANGES - 1)).astype(np.int64), minlength=jaccard.RANGES)
+    common = keys[:10]
+    counts[(common & np.uint64(jaccard.RANGES - 1)).astype(np.int64)] += 400
+    order = jaccard.Order(counts)
+    assert set(order(keys)[-10:].tolist()) == set(order(common).tolist())
+    assert len(np.unique(order(keys))) == len(keys)
+
+
 def test_similar_documents_of_odd_rows(odd_docs, no_docs):
     assert jaccard.similar_documents(odd_docs).count() == odd_docs.count()
     assert jaccard.similar_documents(no_docs).count() == 0
