@@ -25,10 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "comp", F.lit(None).cast(labels.schema["comp"].dataType).alias("old"))
         merged = labels.select("node", "comp", F.col("comp").alias("old")).unionByName(offers).groupBy("node").agg(F.min("comp").alias("comp"), F.min("old").alias("old"))
+        # Written first, both sides of the next join are plain tables, and Spark can split the rows
+        # of a large component over tasks.
+        merged = work.save(merged, f"merged{done + 1}")
         jumps = merged.select(F.col("node").alias("comp"), F.col("comp").alias("jump"))
         moved = merged.join(jumps, "comp", "left").select("node", F.least("comp", "jump").alias("comp"), "old")
         labels = work.save(moved.select("node", "comp", (F.col("comp") != F.col("old")).alias("moved")), f"round{done + 1}")
-        work.drop(f"round{done}")
+        work.drop(f"round{done}", f"merged{done + 1}")
         done += 1
         if labels.where("moved").isEmpty():
             work.drop("edges")
