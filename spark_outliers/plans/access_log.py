@@ -23,7 +23,7 @@ from spark_outliers.operators.profile import (
     value_counts,
 )
 from spark_outliers.operators.timeseries import sparse_bands
-from spark_outliers.session import scratch_path, ship_package
+from spark_outliers.session import scratch_path
 from spark_outliers.sources.tables import read_text_lines
 from spark_outliers.sources.text_logs import access_log_scan, access_log_tokens, parse_access_log_tokens
 
@@ -165,8 +165,7 @@ def busiest_ips(cleaned: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_busiest_ips(cleaned: DataFrame, min_share: float = 0.01, max_error_share: float = 0.001) -> DataFrame:
-    """Heavy-hitter addresses with approximate counts from mergeable Misra-Gries summaries."""
-    ship_package(cleaned.sparkSession)
+    """Heavy-hitter addresses with approximate counts from mergeable sketches."""
     out = heavy_hitters(cleaned, "ip", min_share, max_error_share)
     return out.select("ip", F.col("approx_count").alias("approx_requests"))
 

@@ -1,6 +1,7 @@
 """Text log readers, CSV round trips and saved extracts."""
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -67,6 +68,17 @@ def test_csv_round_trip_keeps_nulls_blanks_and_bits(spark, tmp_dir):
     assert [tuple(r) for r in back] == rows
 
 
+def test_csv_quotes_only_what_needs_it(spark, tmp_dir):
+    texts = ["plain", "two words", " lead", "trail ", "tab\t", "a,b", 'say "x"', "", None, "line\r\nbreak", "é", "\\N", "\\"]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "`row, no` long, t string").coalesce(1)
+    csv_sink(df, f"{tmp_dir}/out", rows_per_file=5)
+    files = [open(f, newline="").read() for f in sorted(glob.glob(f"{tmp_dir}/out/part-*"))]
+    assert len(files) == 3 and all(f.startswith('"row, no",t\n') for f in files)
+    lines = "".join(f.split("\n", 1)[1] for f in files)
+    assert lines == '0,plain\n1,two words\n2," lead"\n3,"trail "\n4,"tab\t"\n5,"a,b"\n6,"say ""x"""\n7,""\n8,\n9,"line\r\nbreak"\n10,é\n11,\\N\n12,\\\n'
+    assert [r["t"] for r in csv_scan(spark, f"{tmp_dir}/out", df.schema).orderBy("`row, no`").collect()] == texts
+
+
 def test_cached_extract_is_not_refreshed(spark, tmp_dir):
     path = f"{tmp_dir}/extract"
     first = cached_extract(spark, path, lambda: spark.range(3).withColumn("v", F.lit("a")))
