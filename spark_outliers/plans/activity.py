@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spark_outliers.functions import combine_date_time
 from spark_outliers.operators.io import materialize
 from spark_outliers.operators.isolation import isolation_scores
-from spark_outliers.operators.sessions import mark_bursts, sessions
+from spark_outliers.operators.sessions import mark_bursts, sessions, wall_seconds
 from spark_outliers.operators.timeseries import ZERO_WIDTH
 from spark_outliers.plans import page_views as pv
 from spark_outliers.sources.tables import read_table
@@ -70,6 +70,57 @@ def suspicious_users(unusual_days: DataFrame, ip_outliers: DataFrame, user_sessi
     return summed.select("user_id", *[(F.col(c) > 0).alias(c) if c == "many_ips" else F.col(c) for c in findings], kinds.alias("kinds"))
 
 
+def shared_accounts(page_views: DataFrame, pause: int = 1800) -> DataFrame:
+    """Users whose visits from different addresses overlap, with how often and how many at once.
+
+    A visit is a run of views of one user from one address without a longer ``pause``.  Starts and ends
+    are added up in time order, an hour of a user at a time, on top of the visits open before
+    that hour; so a busy user is spread over many tasks.
+    """
+    views = timed_views(page_views).where(F.col("user_id").isNotNull() & F.col("ip").isNotNull())
+    visits = sessions(views.select(F.struct("user_id", "ip").alias("account"), "datetime"), "account", "datetime", pause)
+    turns = F.array(*[F.struct(F.col(c).alias("at"), F.lit(step).alias("step")) for c, step in (("session_start", 1), ("session_end", -1))])
+    turns = visits.select("account.user_id", F.inline(turns)).withColumn("hour", F.floor(wall_seconds(F.col("at")) / 3600))
+    turns = materialize(turns, "visit_turns")
+
+    by_hour = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = turns.groupBy("user_id", "hour").agg(F.sum("step").alias("change"))
+    before = hours.select("user_id", "hour", F.coalesce(F.sum("change").over(by_hour), F.lit(0)).alias("before"))
+    # At the same moment starts come before ends, since both belong to the visit.
+    within = Window.partitionBy("user_id", "hour").orderBy("at", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    opened = turns.withColumn("open", F.sum("step").over(within)).join(before, ["user_id", "hour"]).where("step = 1")
+    opened = opened.select("user_id", "at", (F.col("open") + F.col("before")).alias("open"))
+    found = opened.groupBy("user_id").agg(
+        F.count("*").alias("visits"),
+        F.sum(F.col("open") - 1).alias("overlaps"),
+        F.max("open").alias("peak_addresses"),
+        F.min(F.when(F.col("open") > 1, F.col("at"))).alias("first_overlap"),
+    )
+    return found.where("overlaps > 0")
+
+
+def cohort_page_outliers(page_views: DataFrame, cohorts: DataFrame, k: float = 3.0) -> DataFrame:
+    """Pages whose share of one cohort's views is far from that of the programme's other cohorts.
+
+    Shares are compared by a two-sample z-test; pages with fewer than five expected views on either
+    side are left out.  Everything after the first count works on one row per cohort and page.
+    """
+    programmes = cohorts.where(F.col("program_id").isNotNull()).select(F.col("id").alias("cohort_id"), "program_id").distinct()
+    read = page_views.where(F.col("path").isNotNull()).groupBy("cohort_id", "path").agg(F.count("*").alias("views"))
+    read = materialize(read.join(programmes, "cohort_id"), "cohort_pages")
+    own = read.groupBy("program_id", "cohort_id").agg(F.sum("views").alias("n"))
+    both = own.join(own.groupBy("program_id").agg(F.sum("n").alias("all_n")), "program_id").where("all_n > n")
+    # Fewer than ten views of a page in all can never give five expected ones on both sides.
+    pages = read.groupBy("program_id", "path").agg(F.sum("views").alias("all_views")).where("all_views >= 10")
+    enough = F.col("all_views") * F.least(F.col("n"), F.col("all_n") - F.col("n")) >= 5 * F.col("all_n")
+    judged = pages.join(both, "program_id").where(enough & (F.col("all_views") < F.col("all_n")))
+    judged = judged.join(read.select("cohort_id", "path", "views"), ["cohort_id", "path"], "left").withColumn("views", F.coalesce("views", F.lit(0)))
+    m, q = F.col("all_n") - F.col("n"), F.col("all_views") / F.col("all_n")
+    shares = judged.select("cohort_id", "path", "views", (F.col("views") / F.col("n")).alias("share"), ((F.col("all_views") - F.col("views")) / m).alias("other_share"), F.sqrt(q * (1 - q) * (1 / F.col("n") + 1 / m)).alias("error"))
+    z = (F.col("share") - F.col("other_share")) / F.col("error")
+    return shares.withColumn("z", z).drop("error").where(F.abs("z") >= k)
+
+
 def rolling_user_bands(bands: DataFrame, window: int = 30, weight: float = 2.0) -> DataFrame:
     """Bands over each user's last ``window`` days, beside the exponentially weighted percent-b.
 
@@ -110,6 +161,14 @@ def suspicious_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_accounts(read_table(spark, data_dir, "page_views"))
+
+
+def cohort_page_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_page_outliers(read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "cohorts"))
+
+
 def rolling_user_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_user_bands(pv.user_activity_bands_job(spark, data_dir))
 
@@ -163,3 +222,34 @@ SELECT user_id, date, pages, midband, midband + 2 * std AS ub, midband - 2 * std
   CASE WHEN std >= 1e-9 THEN (pages - midband + 2 * std) / (4 * std) END AS pct_b, ew_pct_b
 FROM s
 """
+
+SHARED_ACCOUNTS_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, ip, datetime FROM ({pv.CLEAN_PAGE_VIEWS_SQL}) WHERE datetime IS NOT NULL AND ip IS NOT NULL),
+g AS (SELECT *, datetime - lag(datetime) OVER (PARTITION BY user_id, ip ORDER BY datetime) <= INTERVAL 1800 SECOND AS goes_on FROM v),
+s AS (SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY user_id, ip ORDER BY datetime) AS visit FROM g),
+t AS (SELECT user_id, ip, min(datetime) AS a, max(datetime) AS b FROM s GROUP BY user_id, ip, visit),
+o AS (
+  SELECT x.user_id, greatest(x.a, y.a) AS moment FROM t x JOIN t y ON x.user_id = y.user_id AND x.ip < y.ip AND x.a <= y.b AND y.a <= x.b
+),
+c AS (SELECT o.user_id, moment, count(DISTINCT t.ip) AS n FROM (SELECT DISTINCT * FROM o) o JOIN t ON t.user_id = o.user_id AND moment BETWEEN t.a AND t.b GROUP BY ALL)
+SELECT user_id, (SELECT count(*) FROM t WHERE t.user_id = o.user_id) AS visits, count(*) AS overlaps,
+  (SELECT max(n) FROM c WHERE c.user_id = o.user_id) AS peak_addresses, min(moment) AS first_overlap
+FROM o GROUP BY user_id
+"""
+
+COHORT_PAGE_OUTLIERS_SQL = """
+WITH r AS (SELECT program_id, cohort_id, path FROM page_views JOIN cohorts ON cohort_id = cohorts.id WHERE path IS NOT NULL AND program_id IS NOT NULL),
+c AS (SELECT program_id, cohort_id, count(*) AS n FROM r GROUP BY ALL),
+p AS (SELECT program_id, path, count(*) AS t FROM r GROUP BY ALL),
+o AS (SELECT cohort_id, path, count(*) AS views FROM r GROUP BY ALL),
+j AS (
+  SELECT c.cohort_id, p.path, coalesce(views, 0) AS views, n, (SELECT sum(n) FROM c d WHERE d.program_id = c.program_id) - n AS m, t
+  FROM c JOIN p USING (program_id) LEFT JOIN o ON o.cohort_id = c.cohort_id AND o.path = p.path
+),
+z AS (
+  SELECT cohort_id, path, views, views / n AS share, (t - views) / m AS other_share,
+    (views / n - (t - views) / m) / sqrt(t / (n + m) * (1 - t / (n + m)) * (1 / n + 1 / m)) AS z
+  FROM j WHERE m > 0 AND t < n + m AND t * least(n, m) >= 5 * (n + m)
+)
+SELECT * FROM z WHERE abs(z) >= 3
+"""
