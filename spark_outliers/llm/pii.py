@@ -3,23 +3,28 @@
 Strict patterns give spans that always count.  Looser patterns give candidates, on which
 labelers vote: the pattern's own check and shape, a gazetteer, cue words before the span, and
 what stands right beside it.  Expectation-maximisation over the votes of all documents estimates
-how reliable each labeler is; the resulting probabilities train a logistic classifier that
-decides on each candidate.  Votes are counted in Spark by their combination, so the fitting
-sees all documents in a table whose size does not depend on them.
+how reliable each labeler is, and so how likely each candidate is personal data.  On these
+probabilities a classifier is trained that also reads the text: the words around a span and its
+shape, which may settle what no labeler has an opinion on.  Votes and words are summed in Spark, so
+the fitting sees all documents in tables whose size does not depend on them.
 """
 
 from __future__ import annotations
 
 import re
+from binascii import crc32
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_outliers.llm.person_names import GIVEN_NAMES, SURNAMES
 from spark_outliers.llm.words import read
+from spark_outliers.operators.io import materialize
 from spark_outliers.session import ship_package
 
 KINDS = ["email", "ip", "card", "phone", "iban", "person", "social_id"]
@@ -65,6 +70,12 @@ POSSIBLE = {"phone": re.compile(r"[2-9](?!11|9)[0-9]{2}[2-9](?!11)[0-9]{6}"), "s
 # little, since many other numbers have it.
 LABELERS = {"check": 0.95, "shape": 0.65, "gazetteer": 0.8, "cue": 0.9, "beside": 0.9}
 
+CLUES = 4096  # numbers that stand for words and shapes; a few share one
+RARE = 10  # so many mean candidates are added to those of each clue, which tames rare ones
+STRONGEST = 3  # steps of evidence that all clues of a span can give at most, for or against
+CERTAIN = 0.55  # no evidence at all gives 0.5
+_WORD = re.compile(r"\w+")
+
 
 def passes_luhn(digits: str) -> bool:
     total = 0
@@ -106,7 +117,9 @@ def _known(kind: str, found: str) -> int:
     if kind == "person":
         return int(not GAZETTEER[kind].isdisjoint(found.split()[1:]))
     parts = {"email": re.split("[^A-Za-z0-9]", found)[-1].lower(), "iban": found[:2]}
-    return 0 if kind not in GAZETTEER else 1 if parts[kind] in GAZETTEER[kind] else -1
+    if kind not in GAZETTEER:
+        return 0
+    return 1 if parts[kind] in GAZETTEER[kind] else 0 if kind == "email" else -1  # there are many more domains
 
 
 def _iban_holds(found: str) -> bool:
@@ -165,51 +178,105 @@ def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 50, start: flo
     return truth, right
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Weights of a logistic regression on probabilities ``y``, by Newton's method.
+def fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, start: np.ndarray, rounds: int = 1000) -> np.ndarray:
+    """Weights of a logistic regression on probabilities ``y``.
 
-    A ridge draws them to ``start``, which decides where there is little data.
+    A ridge draws them to ``start``, which decides where there is little data.  Each step divides by
+    the largest curve that the loss can have (Boehning and Lindsay, 1988), so none can overshoot.
     """
     w = start.copy()
+    back = np.linalg.inv((x * (counts / 4)[:, None]).T @ x + np.eye(x.shape[1]))
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-x @ w))
-        curve = (x * (counts * p * (1 - p))[:, None]).T @ x + np.eye(x.shape[1])
-        w += np.linalg.solve(curve, x.T @ (counts * (y - p)) - (w - start))
+        w += back @ (x.T @ (counts * (y - _chance(x @ w))) - (w - start))
     return w
 
 
-def train(docs: DataFrame) -> set[tuple[str, str]]:
-    """Learn which ``(kind, votes)`` of candidates are personal data, from all of ``docs``.
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(odds / 2)
+
+
+def clues(text: str, start: int, end: int) -> list[int]:
+    """Numbers for the three words before a span, the two after it, and its shape."""
+    before = _WORD.findall(text[max(0, start - 40) : start].lower())[-3:]
+    after = _WORD.findall(text[end : end + 40].lower())[:2]
+    shape = re.sub(r"[^\W\d_]+", "a", _DIGIT.sub("0", text[start:end]))
+    return sorted({crc32(c.encode("utf-8", "replace")) % CLUES for c in (*(f"<{w}" for w in before), *(f">{w}" for w in after), f"={shape}")})
+
+
+@dataclass
+class Judge:
+    """What was learned: the evidence of each clue by kind, and the accepted cases."""
+
+    evidence: np.ndarray
+    accepted: set[tuple[str, str, int]]
+
+    def step(self, kind: str, found: list[int]) -> int:
+        """Evidence of all clues of a span in whole steps."""
+        return int(np.clip(np.rint(self.evidence[KINDS.index(kind), found].sum()), -STRONGEST, STRONGEST))
+
+    def takes(self, text: str, kind: str, start: int, end: int, votes: str) -> bool:
+        return (kind, votes, self.step(kind, clues(text, start, end))) in self.accepted
+
+
+def train(docs: DataFrame) -> Judge:
+    """Learn which candidates are personal data, from all of ``docs``.
 
     Without candidates nothing is accepted beyond the strict spans.
     """
-    ship_package(docs.sparkSession)
+    spark, judge = docs.sparkSession, Judge(np.zeros((len(KINDS), CLUES)), set())
+    ship_package(spark)
+    row = pa.struct([("kind", pa.string()), ("votes", pa.string()), ("clues", pa.list_(pa.int32()))])
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<kind:string,votes:string,clues:array<int>>>")
     def vote(text: pa.Array) -> pa.Array:
-        return pa.array([[f"{k} {v}" for k, _, _, v in candidates(t or "", strict_spans(t or ""))] for t in text.to_pylist()], pa.list_(pa.string()))
+        texts = (t or "" for t in text.to_pylist())
+        return pa.array([[{"kind": k, "votes": v, "clues": clues(t, a, b)} for k, a, b, v in candidates(t, strict_spans(t))] for t in texts], pa.list_(row))
+
+    found = materialize(docs.select(F.inline(vote("text"))), "personal_candidates")
+    cases = found.groupBy("kind", "votes").count().orderBy("kind", "votes").toArrow().to_pandas()
+    if cases.empty:
+        return judge
+    cases["truth"], right = estimate(_signs(cases["votes"]), cases["count"].to_numpy(float), start=np.array(list(LABELERS.values())), balance=0.5)
+
+    # How much more often a clue stands with personal data than its kind does as a whole.
+    logit = lambda p: np.log(p / (1 - p))
+    usual = cases.groupby("kind")[["truth", "count"]].apply(lambda g: np.average(g["truth"], weights=g["count"]))
+    believed = F.broadcast(spark.createDataFrame(cases[["kind", "votes", "truth"]]))  # one row for each combination of votes
+    seen = found.join(believed, ["kind", "votes"]).select("kind", "truth", F.explode("clues").alias("clue"))
+    seen = seen.groupBy("kind", "clue").agg(F.sum("truth").alias("truth"), F.count("*").alias("count")).toArrow().to_pandas()
+    base = seen["kind"].map(usual).to_numpy(float)
+    share = (seen["truth"] + RARE * base) / (seen["count"] + RARE)
+    judge.evidence[[KINDS.index(k) for k in seen["kind"]], seen["clue"]] = logit(share) - logit(base)
+
+    @F.arrow_udf("int")
+    def step(kind: pa.Array, near: pa.Array) -> pa.Array:
+        return pa.array([judge.step(k, c) for k, c in zip(kind.to_pylist(), near.to_pylist())], pa.int32())
 
-    counted = docs.select(F.explode(vote("text")).alias("seen")).groupBy("seen").count().orderBy("seen").toArrow().to_pandas()
-    if counted.empty:
-        return set()
-    seen = [tuple(s.split()) for s in counted["seen"]]
-    votes = np.array([["-0+".index(c) - 1 for c in v] for _, v in seen])
-    return accept(seen, votes, counted["count"].to_numpy(float))
+    cases = found.groupBy("kind", "votes", step("kind", "clues").alias("step")).count().orderBy("kind", "votes", "step").toArrow().to_pandas().merge(cases.drop(columns="count"))
+    judge.accepted = accept(cases, right)
+    return judge
 
 
-def accept(seen: list[tuple[str, str]], votes: np.ndarray, counts: np.ndarray) -> set[tuple[str, str]]:
-    """Those of ``seen`` that the classifier takes for personal data, trained on all of them."""
-    truth, right = estimate(votes, counts, start=np.array(list(LABELERS.values())), balance=0.5)
-    odds = np.log(right / (1 - right))
-    x = np.hstack([np.ones((len(seen), 1)), votes > 0, votes < 0, [[k == kind for kind in KINDS] for k, _ in seen]]).astype(float)
-    chance = 1 / (1 + np.exp(-x @ fit_logistic(x, truth, counts, np.concatenate([[0], odds, -odds, np.zeros(len(KINDS))]))))
-    return {s for s, p in zip(seen, chance) if p > 0.5}
+def _signs(votes: Iterator[str]) -> np.ndarray:
+    return np.array([["-0+".index(c) - 1 for c in v] for v in votes])
+
+
+def accept(cases: pd.DataFrame, right: np.ndarray) -> set[tuple[str, str, int]]:
+    """The ``kind, votes, step`` that the classifier takes for personal data, trained on all ``cases``.
+
+    It starts from how reliable the labelers are, and from clues taken at face value.
+    """
+    votes, odds = _signs(cases["votes"]), np.log(right / (1 - right))
+    x = np.column_stack([np.ones(len(cases)), votes > 0, votes < 0, cases["step"], *(cases["kind"] == k for k in KINDS)]).astype(float)
+    start = np.concatenate([[0], odds, -odds, [1], np.zeros(len(KINDS))])
+    chance = _chance(x @ fit_logistic(x, cases["truth"].to_numpy(), cases["count"].to_numpy(float), start))
+    return {(c.kind, c.votes, c.step) for c in cases[chance > CERTAIN].itertuples()}
 
 
-def all_spans(text: str, accepted: set[tuple[str, str]]) -> list[tuple[str, int, int]]:
+def all_spans(text: str, judge: Judge) -> list[tuple[str, int, int]]:
     """Strict spans and accepted candidates, by kind and then start."""
     strict = strict_spans(text)
-    more = [(k, a, b) for k, a, b, v in candidates(text, strict) if (k, v) in accepted]
+    more = [(k, a, b) for k, a, b, v in candidates(text, strict) if judge.takes(text, k, a, b, v)]
     return sorted(strict + more, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
@@ -218,13 +285,13 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Where spans of several kinds overlap, they are masked together under the first one.
     """
-    accepted = train(docs)
+    judge = train(docs)
 
     @F.arrow_udf("string")
     def mask(text: pa.Array) -> pa.Array:
         out = []
         for t in text.to_pylist():
-            spans, parts, done = sorted(all_spans(t, accepted), key=lambda s: s[1:]) if t else [], [], 0
+            spans, parts, done = sorted(all_spans(t, judge), key=lambda s: s[1:]) if t else [], [], 0
             for kind, a, b in spans:
                 if a >= done:
                     parts += [t[done:a], f"[{kind}]"]
@@ -238,7 +305,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by strict kind, and all spans."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    accepted = train(docs)
+    judge = train(docs)
 
     @F.arrow_udf("struct<strict:string,spans:string,kinds:array<string>>")
     def find(text: pa.Array) -> pa.Array:
@@ -246,7 +313,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = []
         for t in text.to_pylist():
             strict = strict_spans(t or "")
-            rows.append({"strict": name(strict), "spans": name(all_spans(t or "", accepted)), "kinds": [k for k, _, _ in strict]})
+            rows.append({"strict": name(strict), "spans": name(all_spans(t or "", judge)), "kinds": [k for k, _, _ in strict]})
         return pa.array(rows, pa.struct([("strict", pa.string()), ("spans", pa.string()), ("kinds", pa.list_(pa.string()))]))
 
     found = docs.select("doc_id", find("text").alias("found"))

@@ -356,6 +356,16 @@ def test_personal_data_without_cue_words(spark):
         assert [masked[k + len(personal)]["text"] for k in range(len(others))] == others
 
 
+def test_surroundings_settle_what_no_labeler_knows(spark):
+    # Invented addresses.
+    texts = ["mail us under jo (at) mail (dot) com please", "serial shown as x (at) rate (dot) zz again"] * 40
+    unsure = ["ask us under kim (at) firma (dot) jp please", "ask when shown as kim (at) firma (dot) jp again"]
+    assert [[c[3] for c in pii.candidates(t, [])] for t in unsure] == [["00000"], ["00000"]]
+    df = spark.createDataFrame(list(enumerate([*unsure, *texts])), "doc_id long, text string")
+    masked = by_id(pii.mask_personal_data(df))
+    assert [masked[k]["text"] for k in range(4)] == ["ask us under [email] please", unsure[1], "mail us under [email] please", texts[1]]
+
+
 def test_votes_give_reliabilities():
     rng = np.random.default_rng(5)
     truth = rng.random(20_000) < 0.4
