@@ -121,10 +121,11 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     return ordered.select("conv_id", "role", "text").mapInArrow(run, _WINDOW)
 
 
-def conversation_digests(windows: DataFrame) -> DataFrame:
+def conversation_digests(windows: DataFrame, in_order: bool = False) -> DataFrame:
     """Read formatted windows back: what each conversation says and what is learned from it.
 
-    ``windows`` must come as `format_conversations` returns them.  Repeated turns are skipped.
+    Repeated turns are skipped.  ``in_order`` spares a shuffle, and holds only for windows straight from
+    `format_conversations`, not for those saved and read again.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = None
@@ -147,6 +148,8 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_finish(now)], kind)
 
     kind = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+    if not in_order:
+        windows = windows.repartition("conv_id").sortWithinPartitions("conv_id", "window")
     return windows.mapInArrow(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 

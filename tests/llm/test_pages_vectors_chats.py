@@ -108,3 +108,11 @@ def test_chats_read_back(spark):
 def test_repeated_chat_rows(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 0, "user", "a"), (None, None, None, None)], "conv_id long, turn long, role string, text string")
     assert {r["conv_id"]: r["n_turns"] for r in chat.conversation_digests(chat.format_conversations(turns)).collect()} == {1: 2, None: 1}
+
+
+def test_saved_chats_read_back(spark, tmp_path):
+    """Windows of a conversation that lie in several files, in any order, give one row."""
+    formatted = chat.format_conversations(spark.createDataFrame(made_chats(), "conv_id long, turn long, role string, text string, window string"), budget=400, history=100)
+    formatted.repartition(7).write.parquet(str(tmp_path / "windows"))
+    saved = chat.conversation_digests(spark.read.parquet(str(tmp_path / "windows"))).collect()
+    assert sorted(saved) == sorted(chat.conversation_digests(formatted, in_order=True).collect())
