@@ -134,6 +134,7 @@ def test_similar_documents_match_all_pairs(docs, rows):
 
 def test_widely_held_ngrams_come_last():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000, np.uint64)
+    keys = keys[np.sort(np.unique(keys & np.uint64(jaccard.RANGES - 1), return_index=True)[1])]  # one in each range
     counts = np.bincount((keys & np.uint64(jaccard.RANGES - 1)).astype(np.int64), minlength=jaccard.RANGES)
     common = keys[:10]
     counts[(common & np.uint64(jaccard.RANGES - 1)).astype(np.int64)] += 400
