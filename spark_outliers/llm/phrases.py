@@ -30,7 +30,7 @@ from spark_outliers.session import ship_package
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs across these
 WORDS = Splitter(b" \t" + BREAKS, fold_case=True)
 CHUNK = 1 << 22  # bytes of text worked on at once
-PART = 1 << 25  # bytes of text whose n-grams make one hash partition
+PART = 1 << 24  # bytes of text whose n-grams make one hash partition
 SLICES = 64  # of each language's phrases, ranked apart before they are ranked together
 
 _BREAK = np.zeros(256, np.int64)
@@ -62,27 +62,33 @@ def _ngrams(lang: str, raw: np.ndarray, longest: int) -> Iterator[tuple[np.ndarr
 
 
 class Summary:
-    """A Misra-Gries summary that keeps every key counted ``min_count`` times or more."""
+    """A Misra-Gries summary that keeps every key counted ``min_count`` times or more.
+
+    Counts stop at ``min_count``, since no such key can fall out any more.  Each key and its count
+    share one number, so that they are sorted in place.
+    """
 
     def __init__(self, min_count: int, capacity: int):
         self.min_count, self.capacity, self.taken = min_count, capacity, 0
-        self.keys, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
-        self.new: list[tuple[np.ndarray, np.ndarray]] = []
+        self.keys, self.counts = np.empty(0, np.uint32), np.empty(0, np.uint32)
+        self.new: list[np.ndarray] = []
         self.waiting = 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.new.append((keys, counts))
+        self.new.append(keys.astype(np.uint64) << np.uint64(32) | np.minimum(counts, self.min_count).astype(np.uint64))
         self.waiting += len(keys)
         if self.waiting > self.capacity:
             self._merge()
 
     def _merge(self) -> None:
-        keys, counts = (np.concatenate(x) for x in zip((self.keys, self.counts), *self.new))
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-        self.keys, self.counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
+        pairs = np.concatenate([self.keys.astype(np.uint64) << np.uint64(32) | self.counts, *self.new])
         self.new, self.waiting = [], 0
+        pairs.sort()
+        keys = (pairs >> np.uint64(32)).astype(np.uint32)
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+        pairs &= np.uint64(0xFFFFFFFF)
+        counts = np.add.reduceat(pairs, first) if len(first) else pairs
+        self.keys, self.counts = keys[first], np.minimum(counts, self.min_count).astype(np.uint32)
         while len(self.keys) > self.capacity:
             less = int(np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1])
             if self.taken + less >= self.min_count:
@@ -90,12 +96,12 @@ class Summary:
                 continue
             self.taken += less
             left = self.counts > less
-            self.keys, self.counts = self.keys[left], self.counts[left] - less
+            self.keys, self.counts = self.keys[left], self.counts[left] - np.uint32(less)
 
     def frequent(self) -> np.ndarray:
         """Keys that may have been added ``min_count`` times; none that was is missing."""
         self._merge()
-        return self.keys[self.counts + self.taken >= self.min_count]
+        return self.keys[self.counts + np.uint32(self.taken) >= self.min_count]
 
 
 def _place(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +116,7 @@ def _key(part: np.ndarray, name: np.ndarray) -> np.ndarray:
 def _surviving(docs: DataFrame, longest: int, min_count: int, parts: int) -> DataFrame:
     """``key`` of each n-gram that can occur ``min_count`` times, and of few others."""
     capacity = longest * PART // 2 // min_count + 1  # a word and its separator take two bytes or more
+    small = np.min_scalar_type(min_count)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,14 +127,14 @@ def _surviving(docs: DataFrame, longest: int, min_count: int, parts: int) -> Dat
                 own, first = np.unique(part[order], return_index=True)
                 ends = [*first[1:].tolist(), len(order)]
                 spans = [order[a:b] for a, b in zip(first.tolist(), ends)]
-                columns = [[x[s].tobytes() for s in spans] for x in (name, counts.astype(np.uint32))]
+                columns = [[x[s].tobytes() for s in spans] for x in (name, np.minimum(counts, min_count).astype(small))]
                 yield pa.RecordBatch.from_pydict({"part": own.astype(np.int32), "names": pa.array(columns[0], pa.binary()), "counts": pa.array(columns[1], pa.binary())})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, Summary] = {}
         for batch in batches:
-            for part, names, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                merged.setdefault(part, Summary(min_count, capacity)).add(np.frombuffer(names, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
+            for part, names, counts in zip(*batch.columns):
+                merged.setdefault(part.as_py(), Summary(min_count, capacity)).add(np.frombuffer(names.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), small))
         for part, summary in merged.items():
             yield pa.RecordBatch.from_pydict({"key": _key(np.uint64(part), summary.frequent()).view(np.int64)})
 

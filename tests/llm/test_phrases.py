@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -73,3 +74,17 @@ def test_summaries_lose_no_frequent_key(capacity):
     assert summary.taken < 10
     if capacity > 200 * 50 / 10:
         assert len(frequent) < len(seen) / 2
+
+
+def test_merging_a_partition_needs_little_memory():
+    """An executor merges several partitions at once, each from the summaries of many tasks."""
+    rng, capacity = np.random.default_rng(5), 3 * phrases.PART // 2 // 10 + 1
+    added = [np.unique(rng.integers(0, 2**32, capacity // 20, np.uint32)) for _ in range(30)]
+    tracemalloc.start()
+    summary = phrases.Summary(10, capacity)
+    for keys in added:
+        summary.add(keys, np.ones(len(keys), np.int64))
+    summary.frequent()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
