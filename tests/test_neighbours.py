@@ -63,3 +63,10 @@ def test_visits_that_touch_overlap(spark):
     df = spark.createDataFrame(rows, "date string, time string, user_id long, ip string").withColumn("path", F.lit("x"))
     got = {tuple(r) for r in activity.shared_accounts(df).collect()}
     assert got == {(1, 4, 3, 3, dt.datetime(2022, 1, 3, 9, 20)), (2, 2, 1, 2, dt.datetime(2022, 1, 4, 0, 5))}
+
+
+def test_rows_offered_on_every_level_are_not_broadcast(spark, capsys):
+    """They are 20 times the table, though Spark takes them for as small as the table itself."""
+    df = spark.createDataFrame(scattered(), "id long, lat double, lon double, v double")
+    nearest_rows(df, "id", F.col("lat"), F.col("lon"), F.col("v"), 10).explain()
+    assert capsys.readouterr().out.count("SortMergeJoin [cube") == 2
