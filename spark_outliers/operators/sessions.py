@@ -34,7 +34,9 @@ def sessions(events: DataFrame, key: str, time: str, pause: int = 1800, burst: i
     if not 0 < burst <= min(pause, CHUNK):
         raise ValueError("burst must be positive and no longer than pause or a day")
     timed = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(F.col(key).alias("_key"), F.col(time).alias("_time"))
-    seconds = timed.groupBy("_key", wall_seconds(F.col("_time")).alias("_at")).agg(F.count("*").alias("_n"), F.min("_time").alias("_time"))
+    # A time is kept as its second and the rest, which is mostly 0 and takes hardly any room in shuffles.
+    rest = ((F.date_part(F.lit("SECOND"), F.col("_time")) - F.second("_time")) * 1_000_000).cast("int")
+    seconds = timed.groupBy("_key", wall_seconds(F.col("_time")).alias("_at")).agg(F.count("*").alias("_n"), F.min(rest).alias("_rest"))
     seconds = materialize(seconds, "session_seconds")
     own_chunk = F.floor(F.col("_at") / CHUNK)
 
@@ -63,9 +65,10 @@ def sessions(events: DataFrame, key: str, time: str, pause: int = 1800, burst: i
     gaps = F.array(F.struct(F.lit(0).cast("long").alias("gap"), (F.col("_n") - 1).alias("times")), F.struct(F.col("_gap").alias("gap"), F.when(F.col("_first"), 0).otherwise(1).cast("long").alias("times")))
     numbered = numbered.withColumn("session", number).select("*", F.posexplode(gaps).alias("_side", "_between"))
     once = F.col("_side") == 0
+    moment = F.expr("timestamp_ntz '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast(_at as decimal(18, 6)) + _rest * 0.000001)").cast(timed.schema["_time"].dataType)
     return numbered.groupBy(F.col("_key").alias(key), "session").agg(
-        F.min("_time").alias("session_start"),
-        F.max("_time").alias("session_end"),
+        F.min(moment).alias("session_start"),
+        F.max(moment).alias("session_end"),
         F.sum(F.when(once, F.col("_n"))).alias("views"),
         F.max(F.when(F.col("_first"), F.col("_gap"))).alias("gap_before"),
         F.percentile(F.when(F.col("_between.times") > 0, F.col("_between.gap")), F.lit(0.5), F.greatest("_between.times", F.lit(1))).alias("median_gap"),

@@ -156,3 +156,11 @@ def test_findings_of_clients_add_up(spark, sf_small):
         assert own.sum() > 0 and found[name][found[name] > 0].to_dict() == own.to_dict()
     assert found["requests"].to_dict() == requests[found.index].to_dict()
     assert (found["kinds"] == (found[list(sources)] > 0).sum(axis=1)).all() and (found["kinds"] > 0).all()
+
+
+def test_sessions_keep_fractions_of_seconds(spark):
+    times = ["1969-12-31 23:59:59.25", "1970-01-01 00:00:01.000001", "2022-03-04 05:06:07.999999", "2022-03-04 05:06:07.5"]
+    events = spark.createDataFrame([(1, t) for t in times], "user long, at string").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    got = sessions.sessions(events, "user", "at").orderBy("session").select("session_start", "session_end").collect()
+    first, second, _, last = (dt.datetime.fromisoformat(t) for t in times[:2] + times[2:])
+    assert [tuple(r) for r in got] == [(first, second), (last, last)]
