@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from spark_outliers.operators import neighbours
 from spark_outliers.operators.neighbours import nearest_rows
 from spark_outliers.plans import activity, property_checks
 
@@ -36,6 +37,12 @@ def test_nearest_rows_match_all_distances(spark, count):
     assert got == {a[0]: sorted((metres(a, b), b[0], b[3]) for b in rows if b is not a)[:k] for a in rows}
 
 
+def test_neighbours_are_found_across_parts(spark, monkeypatch):
+    """Parts of a few rows each, fewer than a row has neighbours."""
+    monkeypatch.setattr(neighbours, "PART", 16)
+    test_nearest_rows_match_all_distances(spark, 438)
+
+
 def test_a_value_odd_for_its_surroundings(spark):
     """A cheap house among dear ones is odd, though most houses elsewhere are as cheap."""
     houses = [(k, 34e6 + k * 100, -118e6, 900.0 + k, 1.0) for k in range(25)] + [(100 + k, 35e6 + k * 100, -118e6, 100.0 + k, 1.0) for k in range(60)]
@@ -66,7 +73,8 @@ def test_visits_that_touch_overlap(spark):
 
 
 def test_rows_offered_on_every_level_are_not_broadcast(spark, capsys):
-    """They are 20 times the table, though Spark takes them for as small as the table itself."""
+    """No level makes rows any more: they meet in their parts, to which each is sent once."""
     df = spark.createDataFrame(scattered(), "id long, lat double, lon double, v double")
     nearest_rows(df, "id", F.col("lat"), F.col("lon"), F.col("v"), 10).explain()
-    assert capsys.readouterr().out.count("SortMergeJoin [cube") == 2
+    plan = capsys.readouterr().out
+    assert (plan.count("[cube"), plan.count("FlatMapCoGroupsInArrow ["), plan.count("BroadcastExchange")) == (0, 1, 0)
