@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_outliers.llm.filters import KeyFilter
-from spark_outliers.llm.words import Splitter, map_batches, mix, raw_texts, read, windows
+from spark_outliers.llm.words import Splitter, mix, raw_texts, read, windows
 from spark_outliers.operators.io import Workspace
 from spark_outliers.session import ship_package
 
@@ -33,8 +33,8 @@ CHUNK = 1 << 22  # bytes of text worked on at once
 PART = 1 << 24  # bytes of text whose n-grams make one hash partition
 SLICES = 64  # of each language's phrases, ranked apart before they are ranked together
 
-_BREAK = np.zeros(256, np.int64)
-_BREAK[list(BREAKS)] = 1
+_BREAK = np.zeros(256, bool)
+_BREAK[list(BREAKS)] = True
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
@@ -54,13 +54,23 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
 def _ngrams(lang: str, raw: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 1, the first words of all n-grams within pieces, and their hashes."""
     words = WORDS.hashes(raw)
-    piece = np.cumsum(_BREAK[raw])[WORDS.spans(raw)[0]]
+    piece = np.cumsum(_BREAK[raw], dtype=np.int32)[WORDS.spans(raw)[0]]
     salt = np.uint64(xxhash.xxh64_intdigest(lang))
     for n in range(1, longest + 1):
         at = np.flatnonzero(piece[n - 1 :] == piece[: max(0, len(piece) - n + 1)])
         yield at, mix(windows(words, n)[at] ^ salt)
 
 
+def _joined(raw: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The words in lower case with one blank between, and where each starts and ends."""
+    starts, ends = WORDS.spans(raw)
+    kept = WORDS.inside[raw]
+    text = np.where(kept, raw, np.uint8(ord(" ")))
+    kept[ends[ends < len(raw)]] = True
+    last = np.cumsum(ends - starts + 1) - 1
+    return text[kept].tobytes().lower(), last - (ends - starts), last
+
+
 class Summary:
     """A Misra-Gries summary that keeps every key counted ``min_count`` times or more.
 
@@ -118,17 +128,19 @@ def _surviving(docs: DataFrame, longest: int, min_count: int, parts: int) -> Dat
     capacity = longest * PART // 2 // min_count + 1  # a word and its separator take two bytes or more
     small = np.min_scalar_type(min_count)
 
+    def summary(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        part, name = _place(hashes, parts)
+        order = np.argsort(part, kind="stable")
+        own, first = np.unique(part[order], return_index=True)
+        spans = [order[a:b] for a, b in zip(first.tolist(), [*first[1:].tolist(), len(order)])]
+        columns = [[x[s].tobytes() for s in spans] for x in (name, np.minimum(counts, min_count).astype(small))]
+        return pa.RecordBatch.from_pydict({"part": own.astype(np.int32), "names": pa.array(columns[0], pa.binary()), "counts": pa.array(columns[1], pa.binary())})
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, raw in _chunks(batch):
-                hashes, counts = np.unique(np.concatenate([h for _, h in _ngrams(lang, raw, longest)]), return_counts=True)
-                part, name = _place(hashes, parts)
-                order = np.argsort(part, kind="stable")
-                own, first = np.unique(part[order], return_index=True)
-                ends = [*first[1:].tolist(), len(order)]
-                spans = [order[a:b] for a, b in zip(first.tolist(), ends)]
-                columns = [[x[s].tobytes() for s in spans] for x in (name, np.minimum(counts, min_count).astype(small))]
-                yield pa.RecordBatch.from_pydict({"part": own.astype(np.int32), "names": pa.array(columns[0], pa.binary()), "counts": pa.array(columns[1], pa.binary())})
+                for _, hashes in _ngrams(lang, raw, longest):
+                    yield summary(*np.unique(hashes, return_counts=True))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, Summary] = {}
@@ -154,24 +166,22 @@ def ngram_counts(docs: DataFrame, longest: int = 3, min_count: int = 10) -> Data
     parts = 1 + size // PART
     shared = KeyFilter(work.save(_surviving(texts, longest, min_count, parts), "surviving"))
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        out: dict[str, list] = {"lang": [], "size": [], "phrase": [], "f": []}
-
-        def add(lang: str, size: int, phrases: list[bytes], counts: np.ndarray) -> None:
-            for name, values in zip(out, (pa.repeat(lang, len(phrases)), pa.repeat(np.int32(size), len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()))):
-                out[name].append(values)
+    def rows(lang: str, size: int, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.repeat(lang, len(phrases)), pa.repeat(np.int32(size), len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "f"])
 
-        for lang, raw in _chunks(batch):
-            text, (starts, ends) = raw.tobytes().lower(), (x.tolist() for x in WORDS.spans(raw))
-            add(lang, 0, [b""], np.array([len(starts)]))
-            for n, (at, hashes) in enumerate(_ngrams(lang, raw, longest), 1):
-                own = np.flatnonzero(shared(_key(*_place(hashes, parts))))
-                _, first, counts = np.unique(hashes[own], return_index=True, return_counts=True)
-                phrases = [b" ".join([text[starts[j] : ends[j]] for j in range(k, k + n)]) for k in at[own[first]].tolist()]
-                add(lang, n, phrases, counts)
-        return pa.RecordBatch.from_pydict({name: pa.concat_arrays(values) for name, values in out.items()})
-
-    counted = map_batches(texts, count, "lang string, size int, phrase string, f long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, raw in _chunks(batch):
+                text, starts, ends = _joined(raw)
+                yield rows(lang, 0, [b""], np.array([len(starts)]))
+                for n, (at, hashes) in enumerate(_ngrams(lang, raw, longest), 1):
+                    own = np.flatnonzero(shared(_key(*_place(hashes, parts))))
+                    _, first, counts = np.unique(hashes[own], return_index=True, return_counts=True)
+                    first = at[own[first]]
+                    yield rows(lang, n, [text[a:b] for a, b in zip(starts[first].tolist(), ends[first + n - 1].tolist())], counts)
+
+    counted = texts.mapInArrow(count, "lang string, size int, phrase string, f long")
     total = counted.groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f"))
     return work.save(total.where((F.col("f") >= min_count) | (F.col("size") == 0)), "counts")
 

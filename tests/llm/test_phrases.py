@@ -88,3 +88,11 @@ def test_merging_a_partition_needs_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 150e6
+
+
+@pytest.mark.parametrize("raw", [b"", b"one", b"  New\tYork  City.\nA b", b"x. "])
+def test_phrases_are_cut_from_joined_words(raw):
+    text, starts, ends = phrases._joined(np.frombuffer(raw, np.uint8))
+    words = re.findall(rb"[^\t\n .]+", raw.lower())
+    assert [text[a:b] for a, b in zip(starts, ends)] == words
+    assert not words or text[starts[0] : ends[-1]] == b" ".join(words)
