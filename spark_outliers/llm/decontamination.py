@@ -129,16 +129,16 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with every benchmark passage cut out of its text; other text is unchanged."""
     @F.arrow_udf("string")
     def cut(text: pa.Array, hits: pa.Array) -> pa.Array:
-        out = []
-        for whole, raw, runs in zip(text.to_pylist(), raw_texts(text), hits.to_pylist()):
-            if runs:
-                starts, ends = WORDS.spans(raw)
-                keep = np.ones(len(raw), bool)
-                for run in runs:
-                    keep[starts[run["first"]] : ends[run["end"] - 1]] = False
-                whole = raw[keep].tobytes().decode()
-            out.append(whole)
-        return pa.array(out, pa.string())
+        def left(whole: pa.StringScalar, raw: np.ndarray, runs: list[dict] | None) -> str | None:
+            if not runs:
+                return whole.as_py()
+            starts, ends = WORDS.spans(raw)
+            keep = np.ones(len(raw), bool)
+            for run in runs:
+                keep[starts[run["first"]] : ends[run["end"] - 1]] = False
+            return raw[keep].tobytes().decode()
+
+        return pa.array(map(left, text, raw_texts(text), hits.to_pylist()), pa.string(), size=len(text))
 
     marked = mark_hits(docs, benchmark)
     return marked.select(*[cut("row.text", "hits").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_outliers.llm.filters import KeyFilter
-from spark_outliers.llm.words import BLANKS, Splitter, map_batches, read, windows
+from spark_outliers.llm.words import BLANKS, Splitter, map_batches, read, slices, windows
 from spark_outliers.operators.components import connected_components
 from spark_outliers.operators.io import Workspace
 from spark_outliers.session import ship_package
@@ -207,7 +207,7 @@ def link_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(RANGES, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(ngram_sets(batch.column("text")))
             names = [set_id(s) for s in sets]
             if sets:

@@ -229,7 +229,7 @@ def train(docs: DataFrame) -> Judge:
 
     @F.arrow_udf("array<struct<kind:string,votes:string,clues:array<int>>>")
     def vote(text: pa.Array) -> pa.Array:
-        texts = (t or "" for t in text.to_pylist())
+        texts = (t.as_py() or "" for t in text)
         return pa.array([[{"kind": k, "votes": v, "clues": clues(t, a, b)} for k, a, b, v in candidates(t, strict_spans(t))] for t in texts], pa.list_(row))
 
     found = materialize(docs.select(F.inline(vote("text"))), "personal_candidates")
@@ -287,17 +287,17 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """
     judge = train(docs)
 
+    def masked(t: str | None) -> str | None:
+        spans, parts, done = sorted(all_spans(t, judge), key=lambda s: s[1:]) if t else [], [], 0
+        for kind, a, b in spans:
+            if a >= done:
+                parts += [t[done:a], f"[{kind}]"]
+            done = max(done, b)
+        return "".join([*parts, t[done:]]) if spans else t
+
     @F.arrow_udf("string")
     def mask(text: pa.Array) -> pa.Array:
-        out = []
-        for t in text.to_pylist():
-            spans, parts, done = sorted(all_spans(t, judge), key=lambda s: s[1:]) if t else [], [], 0
-            for kind, a, b in spans:
-                if a >= done:
-                    parts += [t[done:a], f"[{kind}]"]
-                done = max(done, b)
-            out.append("".join([*parts, t[done:]]) if spans else t)
-        return pa.array(out, pa.string())
+        return pa.array((masked(t.as_py()) for t in text), pa.string(), size=len(text))  # one text at a time
 
     return docs.select(*[mask(docs["text"]).alias(c) if c == "text" else docs[c] for c in docs.columns])
 
@@ -311,9 +311,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def find(text: pa.Array) -> pa.Array:
         name = lambda spans: ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
         rows = []
-        for t in text.to_pylist():
-            strict = strict_spans(t or "")
-            rows.append({"strict": name(strict), "spans": name(all_spans(t or "", judge)), "kinds": [k for k, _, _ in strict]})
+        for t in (t.as_py() or "" for t in text):
+            strict = strict_spans(t)
+            rows.append({"strict": name(strict), "spans": name(all_spans(t, judge)), "kinds": [k for k, _, _ in strict]})
         return pa.array(rows, pa.struct([("strict", pa.string()), ("spans", pa.string()), ("kinds", pa.list_(pa.string()))]))
 
     found = docs.select("doc_id", find("text").alias("found"))

@@ -18,6 +18,7 @@ BLANKS = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 18  # bytes of text hashed at once
+_ROWS = 2048  # rows of a batch worked on at once
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -130,13 +131,20 @@ def raw_texts(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[a:b]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller batches, so that a task holds little that is made from them."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(k, _ROWS)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``df``; it returns the rows for that batch."""
+    """Apply ``function`` to small Arrow batches of ``df``; it returns the rows for each."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and (out := function(batch)) is not None:
+        for batch in slices(batches):
+            if (out := function(batch)) is not None:
                 yield out
 
     return df.mapInArrow(run, schema)

@@ -4,10 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spark_outliers.llm import decontamination, jaccard, licenses, mixing, pii, quality, repeats
+from spark_outliers.llm.words import map_batches
 
 BLANK_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN_WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -376,3 +378,10 @@ def test_votes_give_reliabilities():
     chance, found = pii.estimate(patterns, counts.astype(float))
     assert np.allclose(found, right, atol=0.05)
     assert chance[np.all(patterns == 1, axis=1)] > 0.9 > 0.1 > chance[np.all(patterns == -1, axis=1)]
+
+
+def test_batches_are_worked_on_in_small_pieces(spark):
+    """What a task makes from a batch takes several times its memory."""
+    sizes = map_batches(spark.range(5000).coalesce(1), lambda batch: pa.RecordBatch.from_pydict({"n": [batch.num_rows]}), "n long")
+    found = [r["n"] for r in sizes.collect()]
+    assert sum(found) == 5000 and max(found) <= 2048
