@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from spark_outliers.plans import access_log, clustering, lemonade, page_views, properties
+from spark_outliers.sources.tables import read_text_lines
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 JOBS = {
@@ -29,6 +30,12 @@ def test_access_log_scan_prunes_and_parses_once(spark, sf_small):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_counting_good_lines_parses_once(spark, sf_small):
+    good = access_log.clean_lines(read_text_lines(spark, sf_small, "access_log")).where("good AND ip IS NOT NULL")
+    plan = good.groupBy("ip", "status").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_page_view_scan_reads_only_needed_columns(spark, sf_small):
     df = page_views.group_count(page_views.clean_page_views_frame(spark, sf_small), ["hour"], "ip", "ip_count")
     plan = df._jdf.queryExecution().executedPlan().toString()
