@@ -88,6 +88,11 @@ def clean_page_views_stream(
 # --------------------------------------------------------------------------- access log
 
 
+def labelled_requests(lines: DataFrame) -> DataFrame:
+    """Cleaned requests with their ``good`` flag; only lines that are not good keep their raw text."""
+    return clean_lines(lines).withColumn("line", F.when(~F.col("good"), F.col("line")))
+
+
 def access_log_parse_stream(
     lines: DataFrame,
     requests_path: str,
@@ -99,7 +104,7 @@ def access_log_parse_stream(
     """Parse and clean arriving log lines; good rows to ``requests_path``, bad lines quarantined."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = clean_lines(batch).persist()
+        parsed = labelled_requests(batch).persist()
         _write_batch(parsed.where(F.col("good")).select(*CLEAN_COLUMNS), requests_path, batch_id)
         _write_batch(parsed.where(~F.col("good")).select("line"), quarantine_path, batch_id)
         parsed.unpersist()

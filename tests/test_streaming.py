@@ -82,6 +82,17 @@ def test_access_log_stream_quarantines_bad_lines(spark, tmp_dir):
     assert quarantined == sorted(["", LOG_FIRST[1]])
 
 
+def test_good_lines_are_not_held_as_text(spark, tmp_dir, monkeypatch):
+    lines = spark.createDataFrame([(x,) for x in [*LOG_FIRST, *LOG_SECOND, None]], TEXT_LINES)
+    held, frame, persist = [], type(lines), type(lines).persist
+    monkeypatch.setattr(frame, "persist", lambda df: held.extend(df.select("good", "line").collect()) or persist(df))
+    lines.coalesce(1).write.parquet(f"{tmp_dir}/source")
+    jobs.access_log_parse_stream(jobs.file_stream(spark, f"{tmp_dir}/source", TEXT_LINES), f"{tmp_dir}/good", f"{tmp_dir}/bad", f"{tmp_dir}/ck")
+    assert [r.line for r in held if r.good] == [None] * 3
+    assert {r.line for r in held if not r.good} == {LOG_FIRST[1], "", None}
+    assert {r.line for r in spark.read.parquet(f"{tmp_dir}/bad").collect()} == {LOG_FIRST[1], "", None}
+
+
 def test_ip_status_counts_stream(spark, tmp_dir):
     out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
     _run(spark, tmp_dir, lambda s, **p: jobs.ip_status_counts_stream(s, out, ck), [LOG_FIRST, LOG_SECOND])
